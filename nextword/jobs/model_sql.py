@@ -1,0 +1,81 @@
+"""Reference SQL (DuckDB dialect) for the model builds, used to test the Spark jobs.
+
+Each constant is one query over views named after the input tables.
+"""
+
+# Acceptance patterns for orders 1 to 3 over Hebrew letters U+05D0 to U+05EA, whole-string match.
+_P1 = r"[\x{05D0}-\x{05EA}]{2,} *"
+_P2 = r"[\x{05D0}-\x{05EA}]{2,} [\x{05D0}-\x{05EA}]{2,} *"
+_P3 = r"[\x{05D0}-\x{05EA}]{2,} [\x{05D0}-\x{05EA}]{2,} [\x{05D0}-\x{05EA}]{2,} *"
+
+# Counts per order from the corpora: accepted, non-null, non-negative records summed per trimmed n-gram.
+CORPUS_COUNTS_CTE = f"""
+u AS (SELECT rtrim(ngram, ' ') AS ngram, CAST(sum(occurrences) AS BIGINT) AS cnt, count(*) AS recs
+      FROM gram1_records WHERE regexp_full_match(ngram, '{_P1}') AND occurrences >= 0 GROUP BY 1),
+b AS (SELECT rtrim(ngram, ' ') AS ngram, CAST(sum(occurrences) AS BIGINT) AS cnt
+      FROM gram2_records WHERE regexp_full_match(ngram, '{_P2}') AND occurrences >= 0 GROUP BY 1),
+t AS (SELECT rtrim(ngram, ' ') AS ngram, CAST(sum(occurrences) AS BIGINT) AS cnt
+      FROM gram3_records WHERE regexp_full_match(ngram, '{_P3}') AND occurrences >= 0 GROUP BY 1)
+"""
+
+# Complete trigrams scored with the interpolated probability, from CTEs u, b, t and tot(c0).
+SCORED_CTE = """
+s AS (SELECT ngram, split_part(ngram, ' ', 1) AS w1, split_part(ngram, ' ', 2) AS w2,
+             split_part(ngram, ' ', 3) AS w3, cnt AS n3 FROM t),
+w AS (SELECT s.*, tot.c0, u1.cnt AS c1, u2.cnt AS n1, b1.cnt AS c2, b2.cnt AS n2
+      FROM s JOIN u u1 ON u1.ngram = s.w2 JOIN u u2 ON u2.ngram = s.w3
+      JOIN b b1 ON b1.ngram = s.w1 || ' ' || s.w2 JOIN b b2 ON b2.ngram = s.w2 || ' ' || s.w3
+      CROSS JOIN tot WHERE tot.c0 > 0 AND u1.cnt > 0 AND b1.cnt > 0),
+k AS (SELECT *, (log10(n2 + 1) + 1) / (log10(n2 + 1) + 2) AS k2,
+                (log10(n3 + 1) + 1) / (log10(n3 + 1) + 2) AS k3 FROM w),
+p AS (SELECT w1, w2, w3,
+             k3 * n3 / c2 + (1 - k3) * k2 * n2 / c1 + (1 - k3) * (1 - k2) * n1 / c0 AS prob FROM k),
+m AS (SELECT w1, w2, min(w3) AS w3, prob FROM p GROUP BY w1, w2, prob)
+"""
+
+# The sorted next-word table with ties reduced, c0 counting accepted unigram records.
+NEXT_WORD_TABLE_SQL = f"""
+WITH {CORPUS_COUNTS_CTE},
+tot AS (SELECT coalesce(sum(recs), 0) AS c0 FROM u),
+{SCORED_CTE}
+SELECT row_number() OVER (ORDER BY w1, w2, prob DESC) AS pos, w1, w2, w3, prob FROM m
+"""
+
+# The same table with c0 counting accepted unigram occurrences.
+NEXT_WORD_TABLE_TOKEN_TOTAL_SQL = f"""
+WITH {CORPUS_COUNTS_CTE},
+tot AS (SELECT coalesce(sum(cnt), 0) AS c0 FROM u),
+{SCORED_CTE}
+SELECT row_number() OVER (ORDER BY w1, w2, prob DESC) AS pos, w1, w2, w3, prob FROM m
+"""
+
+# Every complete trigram, ties kept, ordered by w1, w2, prob descending, w3.
+NEXT_WORD_TABLE_WITH_TIES_SQL = f"""
+WITH {CORPUS_COUNTS_CTE},
+tot AS (SELECT coalesce(sum(recs), 0) AS c0 FROM u),
+{SCORED_CTE}
+SELECT row_number() OVER (ORDER BY w1, w2, prob DESC, w3) AS pos, w1, w2, w3, prob FROM p
+"""
+
+# Counts per order from saved count lines: key before the first tab, counts summed per key.
+SAVED_COUNTS_CTE = r"""
+cl AS (SELECT order_n, CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1) ELSE line END AS ngram,
+              CASE WHEN strpos(line, chr(9)) > 0 THEN TRY_CAST(substr(line, strpos(line, chr(9)) + 1) AS BIGINT) END AS cnt
+       FROM count_lines),
+sc AS (SELECT order_n, ngram, CAST(sum(cnt) AS BIGINT) AS cnt FROM cl
+       WHERE ngram <> '@6xrY~' AND ngram <> '' AND cnt IS NOT NULL
+         AND regexp_full_match(ngram, '[^ ]+( [^ ]+)*')
+         AND length(ngram) - length(replace(ngram, ' ', '')) + 1 = order_n
+       GROUP BY 1, 2),
+u AS (SELECT ngram, cnt FROM sc WHERE order_n = 1),
+b AS (SELECT ngram, cnt FROM sc WHERE order_n = 2),
+t AS (SELECT ngram, cnt FROM sc WHERE order_n = 3),
+tot AS (SELECT coalesce(CAST(sum(cnt) AS BIGINT), 0) AS c0 FROM cl WHERE order_n = 1 AND ngram = '@6xrY~')
+"""
+
+# The sorted next-word table built from saved count lines.
+NEXT_WORD_TABLE_FROM_COUNTS_SQL = f"""
+WITH {SAVED_COUNTS_CTE},
+{SCORED_CTE}
+SELECT row_number() OVER (ORDER BY w1, w2, prob DESC) AS pos, w1, w2, w3, prob FROM m
+"""
