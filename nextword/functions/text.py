@@ -106,7 +106,7 @@ def java_double(text: Column | str) -> Column:
 def is_finite_decimal(text: Column | str) -> Column:
     """True for decimal text with an optional exponent that names a finite double."""
     t = _col(text)
-    return t.rlike(r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z") & ~F.isnan(
+    return t.rlike(r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)(E[+-]?[0-9]+)?\z") & ~F.isnan(
         t.try_cast("double")
     ) & (F.abs(t.try_cast("double")) != float("inf"))
 

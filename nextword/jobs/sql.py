@@ -79,3 +79,12 @@ WITH {SAVED_COUNTS_CTE},
 {SCORED_CTE}
 SELECT row_number() OVER (ORDER BY w1, w2, prob DESC) AS pos, w1, w2, w3, prob FROM m
 """
+
+# Query name -> reference SQL, for the tests that compare each job with DuckDB.
+ORACLES = {
+    "build_model": NEXT_WORD_TABLE_SQL,
+    "build_model_keep_ties": NEXT_WORD_TABLE_WITH_TIES_SQL,
+    "build_model_token_total": NEXT_WORD_TABLE_TOKEN_TOTAL_SQL,
+    "model_from_counts": NEXT_WORD_TABLE_FROM_COUNTS_SQL,
+    "resume_model_build": NEXT_WORD_TABLE_SQL,
+}

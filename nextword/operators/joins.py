@@ -54,6 +54,15 @@ def attach_corpus_total(trigrams: DataFrame, total: DataFrame) -> DataFrame:
     return trigrams.crossJoin(F.broadcast(total.select("c0")))
 
 
+def attach_lookups(
+    trigram_counts: DataFrame, unigram_counts: DataFrame, bigram_counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """ngram, w1, w2, w3 and the five count lookups n3, c1, n1, c2, n2 (no corpus total)."""
+    tri = split_trigram(trigram_counts.select("ngram", F.col("cnt").alias("n3")))
+    tri = join_unigram_counts(tri, unigram_counts, how)
+    return join_bigram_counts(tri, bigram_counts, how)
+
+
 def attach_all_counts(
     trigram_counts: DataFrame,
     unigram_counts: DataFrame,
@@ -66,8 +75,5 @@ def attach_all_counts(
     `how="inner"` keeps only trigrams with all five lookups present (the scoring input);
     `how="left"` keeps every trigram with NULLs where a count is missing.
     """
-    tri = split_trigram(trigram_counts.select("ngram", F.col("cnt").alias("n3")))
-    tri = join_unigram_counts(tri, unigram_counts, how)
-    tri = join_bigram_counts(tri, bigram_counts, how)
-    tri = attach_corpus_total(tri, total)
+    tri = attach_corpus_total(attach_lookups(trigram_counts, unigram_counts, bigram_counts, how), total)
     return tri.select("ngram", "w1", "w2", "w3", "c0", "c1", "n1", "c2", "n2", "n3")

@@ -16,7 +16,7 @@ from nextword.operators.filtering import filter_valid_ngrams, project_occurrence
 from nextword.operators.joins import attach_all_counts
 from nextword.operators.scoring import collapse_ties, trigram_probability
 from nextword.schemas import HEBREW_LETTERS
-from nextword.sources.counts import counts_of_order, read_corpus_total, saved_counts
+from nextword.sources.counts import counts_of_order, scoring_counts, summed_counts, total_of
 
 
 def corpus_counts(
@@ -64,16 +64,26 @@ def build_model(
     return score_counts(uni, bi, tri, corpus_total(uni, c0_mode), collapse)
 
 
+def model_from_count_table(
+    counts: DataFrame, collapse: bool = True, context: tuple[str, str] | None = None
+) -> DataFrame:
+    """Summed counts (order_n, ngram, cnt), total on the sentinel key -> scored trigrams, unsorted.
+
+    With `context=(w1, w2)` only the trigrams of that context are scored: the prefix
+    test on the trigram keys runs before any join, so a point lookup joins only the
+    context's rows.
+    """
+    usable = scoring_counts(counts)
+    total = total_of(counts).select(F.coalesce(F.col("c0"), F.lit(0)).cast("bigint").alias("c0"))
+    trigrams = counts_of_order(usable, 3)
+    if context is not None:
+        trigrams = trigrams.where(F.col("ngram").startswith(f"{context[0]} {context[1]} "))
+    return score_counts(counts_of_order(usable, 1), counts_of_order(usable, 2), trigrams, total, collapse)
+
+
 def model_from_counts(count_lines: DataFrame, collapse: bool = True) -> DataFrame:
     """Saved count lines (order_n, line) -> scored trigrams (w1, w2, w3, prob), unsorted."""
-    counts = saved_counts(count_lines)
-    return score_counts(
-        counts_of_order(counts, 1),
-        counts_of_order(counts, 2),
-        counts_of_order(counts, 3),
-        read_corpus_total(count_lines),
-        collapse,
-    )
+    return model_from_count_table(summed_counts(count_lines), collapse)
 
 
 def order_records_by_year(records: DataFrame, last_year: int) -> tuple[DataFrame, DataFrame]:

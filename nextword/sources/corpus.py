@@ -30,6 +30,31 @@ def read_ngram_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rdd.map(lambda kv: (kv[1],)), "line string")
 
 
+def write_ngram_sequencefile(lines: DataFrame, path: str, key: str = "rec_id", value: str = "line") -> None:
+    """Store (64-bit key, text line) rows as a Hadoop SequenceFile of LongWritable and Text.
+
+    The rows go from the DataFrame to Hadoop's writer inside the JVM tasks: the typed
+    Dataset of (Long, String) pairs is handed to Spark's SequenceFile writer with its
+    Long and String Writable factories, so nothing passes through Python. The folder
+    must not exist.
+    """
+    spark = lines.sparkSession
+    jvm = spark.sparkContext._jvm
+    enc = jvm.org.apache.spark.sql.Encoders
+    pairs = lines.select(F.col(key).cast("bigint"), F.col(value).cast("string"))
+    typed = getattr(pairs._jdf, "as")(enc.tuple(enc.LONG(), enc.STRING()))
+    factories = getattr(getattr(jvm.org.apache.spark, "WritableFactory$"), "MODULE$")
+    class_tag = getattr(getattr(jvm.scala.reflect, "ClassTag$"), "MODULE$")
+    functions = jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(
+        typed.rdd(),
+        class_tag.Long(),
+        class_tag.apply(jvm.java.lang.Class.forName("java.lang.String")),
+        factories.longWritableFactory(),
+        factories.stringWritableFactory(),
+    )
+    functions.saveAsSequenceFile(path, getattr(getattr(jvm.scala, "None$"), "MODULE$"))
+
+
 def parse_ngram_records(lines: DataFrame) -> DataFrame:
     """Split `ngram<TAB>year<TAB>occurrences<TAB>pages<TAB>books` lines leniently.
 

@@ -39,27 +39,47 @@ def read_corpus_total(lines: DataFrame) -> DataFrame:
     )
 
 
-def saved_counts(lines: DataFrame) -> DataFrame:
-    """Counts per (order_n, ngram), adding up repeated keys; the total and the empty key removed.
+def summed_counts(lines: DataFrame) -> DataFrame:
+    """(order_n, ngram, cnt): counts of lines with the same order and key added up.
 
-    Keys of an order must have that order's number of non-empty words; lines with a
-    count that is not a number are ignored.
+    The empty key and lines whose count is not a number are ignored; the sentinel key
+    stays, so the corpus total travels with the counts.
     """
     parsed = parse_count_lines(lines)
+    return (
+        parsed.where((F.col("ngram") != F.lit("")) & F.col("cnt").isNotNull())
+        .groupBy("order_n", "ngram")
+        .agg(checked_sum("cnt", "saved count").cast("bigint").alias("cnt"))
+    )
+
+
+def scoring_counts(counts: DataFrame) -> DataFrame:
+    """Rows of a summed count table usable as n-gram counts: the key is exactly order_n
+    non-empty words joined by single spaces, and not the sentinel."""
     ok = (
         (F.col("ngram") != F.lit(SENTINEL))
-        & (F.col("ngram") != F.lit(""))
-        & F.col("cnt").isNotNull()
         & F.col("ngram").rlike(r"\A[^ ]+(?: [^ ]+)*\z")
         & (word_count("ngram") == F.col("order_n"))
     )
-    return (
-        parsed.where(ok)
-        .groupBy("order_n", "ngram")
-        .agg(checked_sum("cnt", "saved count").cast("bigint").alias("cnt"))
+    return counts.where(ok)
+
+
+def total_of(counts: DataFrame) -> DataFrame:
+    """One row `c0`: the order-1 sentinel count of a summed table, or NULL without one."""
+    return counts.where((F.col("order_n") == 1) & (F.col("ngram") == F.lit(SENTINEL))).agg(
+        checked_sum("cnt", "corpus total").cast("bigint").alias("c0")
     )
 
 
+def saved_counts(lines: DataFrame) -> DataFrame:
+    """Counts per (order_n, ngram), adding up repeated keys; the total and the empty key removed.
+
+    Keys of an order must have that order's number of non-empty words; lines with a
+    count that is not a number are ignored.
+    """
+    return scoring_counts(summed_counts(lines))
+
+
 def counts_of_order(counts: DataFrame, n: int) -> DataFrame:
     """(ngram, cnt) of one order from a (order_n, ngram, cnt) table."""
     return counts.where(F.col("order_n") == n).select("ngram", "cnt")
