@@ -483,3 +483,31 @@ ORACLES = {
     "next_word_accuracy": NEXT_WORD_ACCURACY_SQL,
     "c0_mode_rank_changes": BEST_WORD_CHANGES_WITH_TOKEN_TOTAL_SQL,
 }
+
+# Yearly n-gram records derived from documents: lower-cased letter runs and runs of other
+# non-space characters, n consecutive tokens joined by a space, year 2000 + doc_id mod 10.
+DOCUMENT_RECORDS_SQL = r"""
+WITH tok AS (SELECT doc_id, CAST(2000 + doc_id % 10 AS INTEGER) AS year,
+                    coalesce(regexp_extract_all(lower(text), '\p{L}+|[^\p{L} \t\r\n]+'), []) AS t FROM documents),
+g AS (SELECT n, doc_id, year, array_to_string(t[i:i+n-1], ' ') AS ngram
+      FROM tok, (VALUES (1), (2), (3)) v(n), LATERAL (SELECT unnest(generate_series(1, len(t) - n + 1)) AS i)
+      WHERE len(t) >= n)
+SELECT CAST(n AS INTEGER) AS n, ngram, year, count(*) AS occurrences, count(DISTINCT doc_id) AS pages,
+       count(DISTINCT doc_id) AS books
+FROM g GROUP BY 1, 2, 3
+"""
+# The sorted next-word table from document-derived records, words of two or more letters of any script.
+DOCUMENTS_NEXT_WORD_TABLE_SQL = f"""
+WITH r AS ({DOCUMENT_RECORDS_SQL}),
+u AS (SELECT ngram, CAST(sum(occurrences) AS BIGINT) AS cnt, count(*) AS recs FROM r
+      WHERE n = 1 AND regexp_full_match(ngram, '\\p{{L}}{{2,}}') GROUP BY 1),
+b AS (SELECT ngram, CAST(sum(occurrences) AS BIGINT) AS cnt FROM r
+      WHERE n = 2 AND regexp_full_match(ngram, '\\p{{L}}{{2,}} \\p{{L}}{{2,}}') GROUP BY 1),
+t AS (SELECT ngram, CAST(sum(occurrences) AS BIGINT) AS cnt FROM r
+      WHERE n = 3 AND regexp_full_match(ngram, '\\p{{L}}{{2,}} \\p{{L}}{{2,}} \\p{{L}}{{2,}}') GROUP BY 1),
+tot AS (SELECT coalesce(sum(recs), 0) AS c0 FROM u),
+{SCORED_CTE}
+SELECT row_number() OVER (ORDER BY w1, w2, prob DESC) AS pos, w1, w2, w3, prob FROM m
+"""
+ORACLES["records_from_documents"] = DOCUMENT_RECORDS_SQL
+ORACLES["documents_next_word_model"] = DOCUMENTS_NEXT_WORD_TABLE_SQL
