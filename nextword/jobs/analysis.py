@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextword.jobs.tables import grams, table
+from nextword.jobs.tables import grams, saved_count_table, table
 from nextword.operators.scoring import collapse_ties, context_summary as summarise_contexts
 from nextword.plans import analysis, sketches
 from nextword.plans.model import corpus_counts, model_from_count_table
-from nextword.sources.counts import summed_counts
+from nextword.plans import workspace
 from nextword.sources.model import scorable_model_rows
 
 # The most frequent word of the corpora (dalet, mem): the default context of the point lookup.
@@ -17,7 +17,8 @@ HOT_WORD = "דמ"
 
 
 def _model(spark: SparkSession, data_dir: str, context: tuple[str, str] | None = None) -> DataFrame:
-    return model_from_count_table(summed_counts(table(spark, data_dir, "count_lines")), context=context)
+    run = workspace.new_run_folder(spark, "model_report")
+    return model_from_count_table(saved_count_table(spark, data_dir, run), context=context)
 
 
 def top_next_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.functions.scoring import probability
-from nextword.jobs.tables import table
+from nextword.jobs.tables import saved_count_table, table
 from nextword.operators.components import complete
 from nextword.operators.joins import attach_all_counts
 from nextword.plans import workspace
@@ -86,7 +86,7 @@ def score_delivery_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery's distinct counting trigrams scored with the saved counts; NULL when not scorable."""
     lines = distinct_counting_lines(counting_lines(table(spark, data_dir, "corpus_lines")))
     trigrams = lines.where(F.col("order_n") == 3).select("ngram").distinct().select("ngram", F.lit(0).alias("cnt"))
-    summed = summed_counts(table(spark, data_dir, "count_lines"))
+    summed = saved_count_table(spark, data_dir, workspace.new_run_folder(spark, "score_delivery"))
     usable = scoring_counts(summed)
     total = total_of(summed).select(F.coalesce("c0", F.lit(0)).cast("bigint").alias("c0"))
     wide = attach_all_counts(trigrams, counts_of_order(usable, 1), counts_of_order(usable, 2), total, how="left")

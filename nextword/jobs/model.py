@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextword.jobs.tables import grams, table, table_path
+from nextword.jobs.tables import grams, saved_count_table, table_path
 from nextword.plans import workspace
-from nextword.plans.model import model_from_counts as model_from_count_lines
+from nextword.plans.model import model_from_count_table
 from nextword.plans.steps import ResumableModelBuild, build_model_job, publish_model
 
 MODEL_COLUMNS = ["pos", "w1", "w2", "w3", "prob"]
@@ -33,7 +33,7 @@ def build_model_token_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved count lines to the sorted next-word table."""
     out = workspace.new_run_folder(spark, "model_from_counts")
-    model = model_from_count_lines(table(spark, data_dir, "count_lines"))
+    model = model_from_count_table(saved_count_table(spark, data_dir, out))
     return publish_model(model, out).select(*MODEL_COLUMNS)
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.functions.text import rtrim_spaces
-from nextword.jobs.tables import table
+from nextword.jobs.tables import saved_count_table, table
 from nextword.operators import components, counting, filtering, joins, scoring
 from nextword.plans.model import corpus_counts
-from nextword.sources.counts import counts_of_order, scoring_counts, summed_counts, total_of
+from nextword.plans import workspace
+from nextword.sources.counts import counts_of_order, scoring_counts, total_of
 
 RECORD_COLUMNS = ["rec_id", "ngram", "year", "occurrences", "pages", "books"]
 # The most frequent word of the corpora (dalet, mem), used as the default lookup key.
@@ -73,7 +74,7 @@ def corpus_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    summed = summed_counts(table(spark, data_dir, "count_lines"))
+    summed = saved_count_table(spark, data_dir, workspace.new_run_folder(spark, "complete_trigrams"))
     usable = scoring_counts(summed)
     wide = joins.attach_all_counts(
         counts_of_order(usable, 3),

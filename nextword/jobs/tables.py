@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextword.sources.counts import summed_counts
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -19,3 +21,14 @@ def grams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Dat
 
 def records_by_order(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
     return {n: table(spark, data_dir, f"gram{n}_records") for n in (1, 2, 3)}
+
+
+def saved_count_table(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+    """Saved count lines parsed and summed once, written to `run_dir/summed_counts` and read back.
+
+    Every later lookup (words, word pairs, trigrams, the total) reads this table instead
+    of parsing the text lines again.
+    """
+    path = f"{run_dir}/summed_counts"
+    summed_counts(table(spark, data_dir, "count_lines")).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
