@@ -9,11 +9,10 @@ from nextword.jobs.tables import grams, saved_count_table, table
 from nextword.operators.scoring import collapse_ties, context_summary as summarise_contexts
 from nextword.plans import analysis, sketches
 from nextword.plans.model import corpus_counts, model_from_count_table
+from nextword.schemas import HOT_WORD
 from nextword.plans import workspace
 from nextword.sources.model import scorable_model_rows
 
-# The most frequent word of the corpora (dalet, mem): the default context of the point lookup.
-HOT_WORD = "דמ"
 
 
 def _model(spark: SparkSession, data_dir: str, context: tuple[str, str] | None = None) -> DataFrame:

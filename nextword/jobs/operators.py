@@ -14,12 +14,11 @@ from nextword.functions.text import rtrim_spaces
 from nextword.jobs.tables import saved_count_table, table
 from nextword.operators import components, counting, filtering, joins, scoring
 from nextword.plans.model import corpus_counts
+from nextword.schemas import HOT_WORD
 from nextword.plans import workspace
 from nextword.sources.counts import counts_of_order, scoring_counts, total_of
 
 RECORD_COLUMNS = ["rec_id", "ngram", "year", "occurrences", "pages", "books"]
-# The most frequent word of the corpora (dalet, mem), used as the default lookup key.
-HOT_WORD = "דמ"
 
 
 def filter_valid_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:

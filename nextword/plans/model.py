@@ -85,7 +85,3 @@ def model_from_counts(count_lines: DataFrame, collapse: bool = True) -> DataFram
     """Saved count lines (order_n, line) -> scored trigrams (w1, w2, w3, prob), unsorted."""
     return model_from_count_table(summed_counts(count_lines), collapse)
 
-
-def order_records_by_year(records: DataFrame, last_year: int) -> tuple[DataFrame, DataFrame]:
-    """Split records into training (year <= last_year) and later rows; NULL years in neither."""
-    return records.where(F.col("year") <= last_year), records.where(F.col("year") > last_year)

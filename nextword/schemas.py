@@ -13,6 +13,9 @@ HEBREW_LETTERS = r"[\x{05D0}-\x{05EA}]"
 # Any Unicode letter of any script.
 ANY_LETTER = r"\p{L}"
 
+# The most frequent word of the corpora (dalet, mem): the default key of point lookups.
+HOT_WORD = "דמ"
+
 # Names of the six formula inputs of a trigram, in the order the wide table lists them.
 ROLES = ["c0", "c1", "n1", "c2", "n2", "n3"]
 # Roles produced by the unigram join (step 4) and the bigram join (step 5).
