@@ -78,11 +78,15 @@ def build_model_job(
     c0_mode: str = "records",
     collapse: bool = True,
     on_malformed: str = "drop",
+    count_text: bool = True,
 ) -> DataFrame:
-    """The whole job: count the three corpora, then score, sort and save the model."""
-    uni = count_step(gram1, 1, f"{out_dir}/1gram", letter, min_len, on_malformed)
-    bi = count_step(gram2, 2, f"{out_dir}/2gram", letter, min_len, on_malformed)
-    tri = count_step(gram3, 3, f"{out_dir}/3gram", letter, min_len, on_malformed)
+    """The whole job: count the three corpora, then score, sort and save the model.
+
+    `count_text=False` keeps the counts in Parquet only (no count text lines).
+    """
+    uni = count_step(gram1, 1, f"{out_dir}/1gram", letter, min_len, on_malformed, count_text)
+    bi = count_step(gram2, 2, f"{out_dir}/2gram", letter, min_len, on_malformed, count_text)
+    tri = count_step(gram3, 3, f"{out_dir}/3gram", letter, min_len, on_malformed, count_text)
     total = corpus_total(uni, c0_mode)
     return publish_model(score_counts(uni, bi, tri, total, collapse), out_dir)
 
