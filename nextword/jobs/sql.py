@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns, used to test the Spark jobs.
+"""SQL (DuckDB dialect) stating what each job returns, used to test the Spark jobs.
 
 Each constant is one query over views named after the input tables. The SQL is a plain
 restatement of the rules, written independently of the Spark plans it checks.
@@ -426,7 +426,7 @@ SELECT rec_id, f[1] AS ngram,
 FROM dl
 """
 
-# Query name -> reference SQL, for the tests that compare each job with DuckDB.
+# Query name -> the SQL stating its result, for the tests that compare each job with DuckDB.
 ORACLES = {
     "build_model": NEXT_WORD_TABLE_SQL,
     "build_model_keep_ties": NEXT_WORD_TABLE_WITH_TIES_SQL,

@@ -1,6 +1,6 @@
 """The long (trigram, role, value) interchange layout and its wide form.
 
-The reference layout exchanges a trigram's six formula inputs as one text line per role.
+The exchange layout carries a trigram's six formula inputs as one text line per role.
 Inside Spark the inputs are columns of one row; these operators convert between the two
 and apply the completeness rule.
 """

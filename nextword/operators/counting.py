@@ -33,8 +33,8 @@ def count_ngrams(projected: DataFrame) -> DataFrame:
 def corpus_total(unigram_counts: DataFrame, mode: str = "records") -> DataFrame:
     """One-row table `c0` from the unigram counts.
 
-    `"records"` counts the accepted unigram records (the default: the total of the
-    original job), `"tokens"` sums their occurrences. Reading the per-word `records`
+    `"records"` counts the accepted unigram records (the default, which lets n1/c0
+    and the score exceed 1), `"tokens"` sums their occurrences. Reading the per-word `records`
     column avoids a second scan of the corpus. An empty corpus gives 0.
     """
     if mode not in C0_MODES:
