@@ -157,3 +157,14 @@ def test_ranks_against_brute_force(spark):
     w1, w2 = next(iter(rows))[:2]
     ctx = {r.w3: r.rank for r in ranked_context(model.where((F.col("w1") == w1) & (F.col("w2") == w2))).collect()}
     assert ctx == {k[2]: v for k, v in ranks.items() if k[:2] == (w1, w2)}
+
+
+def test_written_model_lines_follow_model_order(spark):
+    import os
+
+    from nextword.jobs import io, model
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    lines = [(r.pos, r.line) for r in io.write_model_tsv(spark, root).orderBy("pos").collect()]
+    rows = model.model_from_counts(spark, root).orderBy("pos").collect()
+    assert lines == [(r.pos, f"{r.w1} {r.w2} {r.w3}\t{java_text(r.prob)}\t") for r in rows]

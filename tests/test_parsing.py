@@ -130,3 +130,11 @@ def test_model_line_validation_and_reading(spark):
     assert len(read) == len(rows)
     assert [r.prob for r in read][:2] == [0.5, 1.2e-4]
     assert read[4].w1 is None and read[7].prob is None
+
+
+def test_counting_fail_mode_stops_on_bad_count(spark):
+    rows = [(1, 1, f"{A}\t2010\t5\t1\t1"), (2, 1, f"{A}\t2010\tx\t1\t1"), (3, 1, f"x{A}\t2010\tx\t1\t1")]
+    df = spark.createDataFrame(rows, "rec_id long, order_n int, line string")
+    assert [r.occurrences for r in counting_lines(df).collect()] == [5]
+    with pytest.raises(Exception, match="malformed count"):
+        counting_lines(df, on_malformed="fail").collect()
