@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextword.schemas import TABLE_SCHEMAS
 from nextword.sources.counts import summed_counts
 
 
@@ -12,7 +13,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """One input table; the known tables are read with their fixed schema."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def grams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

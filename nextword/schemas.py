@@ -57,3 +57,14 @@ DOCUMENT_SCHEMA = T.StructType(
         T.StructField("text", T.StringType(), True),
     ]
 )
+
+# Input tables read with a fixed schema: a file whose columns differ fails at the scan.
+TABLE_SCHEMAS = {
+    "gram1_records": RECORD_SCHEMA,
+    "gram2_records": RECORD_SCHEMA,
+    "gram3_records": RECORD_SCHEMA,
+    "corpus_lines": CORPUS_LINE_SCHEMA,
+    "count_lines": COUNT_LINE_SCHEMA,
+    "model_lines": MODEL_LINE_SCHEMA,
+    "documents": DOCUMENT_SCHEMA,
+}
