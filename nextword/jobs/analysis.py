@@ -63,7 +63,7 @@ def c0_mode_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated number of distinct counted trigrams (relative standard error 0.5%)."""
+    """Estimated number of distinct counted trigrams (relative standard error about 0.35%)."""
     return sketches.approx_distinct_ngrams(table(spark, data_dir, "gram3_records"), 3).withColumnRenamed(
         "distinct_3grams", "distinct_trigrams"
     )

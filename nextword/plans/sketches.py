@@ -1,7 +1,8 @@
 """One-pass approximate statistics for vocabulary and threshold choices at scale.
 
-* distinct trigrams: HyperLogLog++ (`approx_count_distinct`), a fixed-size sketch per
-  task merged once, so no n-gram is shuffled;
+* distinct n-grams: HyperLogLog++ (`approx_count_distinct`) per hash bucket of the
+  n-grams, small fixed-size sketches merged by one reducer per bucket, so no n-gram is
+  shuffled;
 * count quantiles: Greenwald-Khanna summaries (`percentile_approx`) over exact counts;
 * frequent words: mergeable Misra-Gries summaries. Each task reduces its records to at
   most `k` weighted counters; the summaries are merged by adding counters and cutting
@@ -24,13 +25,29 @@ from nextword.schemas import HEBREW_LETTERS
 
 
 def approx_distinct_ngrams(
-    records: DataFrame, n: int, rsd: float = 0.005, letter: str = HEBREW_LETTERS, min_len: int = 2
+    records: DataFrame,
+    n: int,
+    rsd: float = 0.02,
+    buckets: int = 32,
+    letter: str = HEBREW_LETTERS,
+    min_len: int = 2,
 ) -> DataFrame:
-    """Estimated number of distinct accepted, well-formed n-grams (relative std. error `rsd`)."""
+    """Estimated number of distinct accepted, well-formed n-grams.
+
+    The n-grams are split into `buckets` disjoint groups by a hash independent of the
+    sketch's own; each group gets its own HyperLogLog++ sketch (relative standard error
+    `rsd`) and the estimates are added. The error of the sum is about rsd / sqrt(buckets)
+    (0.35% by default), and the sketches are merged by `buckets` reducers instead of
+    one task receiving a large sketch from every map task.
+    """
     ok = filter_valid_ngrams(records.select("ngram", "occurrences"), n, letter, min_len).where(
         F.col("occurrences") >= 0
     )
-    return ok.agg(F.approx_count_distinct(rtrim_spaces("ngram"), rsd).cast("double").alias(f"distinct_{n}grams"))
+    g = rtrim_spaces("ngram")
+    per_bucket = ok.groupBy(F.pmod(F.hash(g), F.lit(buckets)).alias("_b")).agg(
+        F.approx_count_distinct(g, rsd).alias("_d")
+    )
+    return per_bucket.agg(F.coalesce(F.sum("_d"), F.lit(0)).cast("double").alias(f"distinct_{n}grams"))
 
 
 def approx_count_quantiles(
