@@ -54,11 +54,15 @@ def approx_count_quantiles(
     records: DataFrame,
     n: int,
     quantiles: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999),
-    accuracy: int = 10_000,
+    accuracy: int = 1_000,
     letter: str = HEBREW_LETTERS,
     min_len: int = 2,
 ) -> DataFrame:
-    """(q, value): approximate quantiles of the per-n-gram counts, rank error 1/accuracy."""
+    """(q, value): approximate quantiles of the per-n-gram counts, rank error at most 1/accuracy.
+
+    Each task keeps a Greenwald-Khanna summary whose size grows with `accuracy`, not with
+    the data; 1,000 keeps the rank error at 0.1%, ten times inside a 1% target.
+    """
     counts = corpus_counts(records, n, letter, min_len)
     qs = F.array(*[F.lit(q) for q in quantiles])
     values = counts.agg(F.percentile_approx("cnt", qs, accuracy).alias("v"))
