@@ -57,10 +57,14 @@ def attach_corpus_total(trigrams: DataFrame, total: DataFrame) -> DataFrame:
 def attach_lookups(
     trigram_counts: DataFrame, unigram_counts: DataFrame, bigram_counts: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """ngram, w1, w2, w3 and the five count lookups n3, c1, n1, c2, n2 (no corpus total)."""
+    """ngram, w1, w2, w3 and the five count lookups n3, c1, n1, c2, n2 (no corpus total).
+
+    The word-pair lookups run first: pairs are the counts most often missing, so with
+    inner joins they shrink the trigram side before it is shuffled for the word lookups.
+    """
     tri = split_trigram(trigram_counts.select("ngram", F.col("cnt").alias("n3")))
-    tri = join_unigram_counts(tri, unigram_counts, how)
-    return join_bigram_counts(tri, bigram_counts, how)
+    tri = join_bigram_counts(tri, bigram_counts, how)
+    return join_unigram_counts(tri, unigram_counts, how)
 
 
 def attach_all_counts(
