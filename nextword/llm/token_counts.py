@@ -25,7 +25,7 @@ END_ID = 50256
 
 
 @cache
-def _encoding(ranks: str):
+def encoding(ranks: str):
     import tiktoken
 
     pairs = (line.split() for line in ranks.splitlines())
@@ -40,7 +40,7 @@ def write_unindexed(docs: DataFrame, folder: str, ranks: str) -> DataFrame:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, data, done = _encoding(ranks).encode_ordinary, None, 0
+        encode, data, done = encoding(ranks).encode_ordinary, None, 0
         for batch in batches:
             if data is None:
                 name = new_file(f"{folder}/data", "bin")
