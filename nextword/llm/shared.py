@@ -20,11 +20,11 @@ def saved(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_ids(df: DataFrame, ids: DataFrame, column: str, most: int = 2_000_000) -> DataFrame:
-    """Rows of `df` whose `column` is in `ids` (distinct, saved). Up to `most` ids are broadcast, so that
-    `df` isn't shuffled; more are joined by a shuffle. Both give the same rows."""
+def keep_ids(df: DataFrame, ids: DataFrame, column: str, how: str = "left_semi", most: int = 2_000_000) -> DataFrame:
+    """Rows of `df` whose `column` is in `ids` (distinct, saved), or isn't, for `how` left_anti. Up to `most` ids are
+    broadcast, so that `df` isn't shuffled; more are joined by a shuffle. Both give the same rows."""
     small = ids.limit(most + 1).count() <= most
-    return df.join(F.broadcast(ids) if small else ids, column, "left_semi")
+    return df.join(F.broadcast(ids) if small else ids, column, how)
 
 
 def tokenizer_file(name: str) -> str:
