@@ -11,6 +11,8 @@ record wins.
 from __future__ import annotations
 
 import json
+import re
+import tempfile
 import time
 import uuid
 
@@ -18,8 +20,15 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint setting."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by the session's checkpoint setting.
+
+    A session that runs on this machine alone gets a temporary folder if it names none.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.fullmatch(r"local(\[.*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "
