@@ -90,14 +90,16 @@ def word_codes(texts: pa.Array, strip: str = "") -> tuple[np.ndarray, np.ndarray
     return starts - starts[0], codes, hashes
 
 
-def text_batches(batches, least: int = 4 << 20):
-    """Join small Arrow batches until they hold `least` bytes, so that array operations pay off."""
-    held, size = [], 0
+def text_batches(batches, size: int = 4 << 20):
+    """The rows of Arrow batches in batches of about `size` bytes: array operations pay off, memory stays bounded."""
+    held, waiting = [], 0
     for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= least:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held, size = [], 0
-    if held and sum(b.num_rows for b in held):
+        step = max(1, batch.num_rows * size // max(batch.nbytes, 1))
+        for start in range(0, batch.num_rows, step):
+            held.append(batch.slice(start, step))
+            waiting += held[-1].nbytes
+            if waiting >= size:
+                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                held, waiting = [], 0
+    if held:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
