@@ -36,7 +36,7 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         text, feature = _features(batch["text"])
         ends = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(feature.astype(np.int32)))
-        yield pa.RecordBatch.from_arrays([batch["positive"], lists], ["positive", "features"])
+        yield pa.RecordBatch.from_arrays([batch["positive"], batch["drawn"], lists], ["positive", "drawn", "features"])
 
 
 def _scores(weights: np.ndarray, text: np.ndarray, feature: np.ndarray, n: int) -> np.ndarray:
@@ -121,13 +121,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 12_000) -> np.n
     number = texts.count()
     share = lambda n: F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(n, 1)))
     positive = labels.where((F.col("toxic") == 1) & share(toxic)).select("doc_id", F.lit(True).alias("positive"))
-    sample = texts.join(positive, "doc_id", "left").where(F.col("positive") | share(number))
-    rows = sample.select(F.coalesce("positive", F.lit(False)).alias("positive"), "text").mapInArrow(_feature_rows, "positive boolean, features array<int>").toArrow()
+    # The ids are few, `most` or so. The unlabelled texts are drawn from all, or the prior would not hold for them.
+    sample = texts.join(F.broadcast(positive), "doc_id", "left").select(F.coalesce("positive", F.lit(False)).alias("positive"), share(number).alias("drawn"), "text")
+    rows = sample.where("positive OR drawn").mapInArrow(_feature_rows, "positive boolean, drawn boolean, features array<int>").toArrow()
     features = rows["features"].combine_chunks()
     values, ends = features.values.to_numpy(), features.offsets.to_numpy()
-    lists = [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
-    is_positive = rows["positive"].to_pylist()
-    return train_nnpu([x for x, p in zip(lists, is_positive) if p], lists, toxic / known)
+    chosen = lambda flag: [values[ends[i] : ends[i + 1]] for i in np.flatnonzero(rows[flag].to_numpy())]
+    return train_nnpu(chosen("positive"), chosen("drawn"), toxic / known)
 
 
 def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
