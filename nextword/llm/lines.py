@@ -67,7 +67,7 @@ def drop_repeated_lines(docs: DataFrame, folder: str, batches: int = 4) -> DataF
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines, row = F.split(text, "\n", -1), F.xxhash64(text)
-    cuts = docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)
+    cuts = docs.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
     batch = reduce(lambda a, b: a + b, [(F.col("doc_id") > cut).cast("int") for cut in cuts], F.lit(0))
     found = docs.where("doc_id IS NOT NULL").select("doc_id", row.alias("row"), batch.alias("batch"), F.posexplode(lines).alias("at", "line"))
     key = found.select("doc_id", "row", "batch", "at", line_key(F.col("line")).alias("key")).where(F.length("key") >= LEAST)
