@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextword.jobs.tables import grams, saved_count_table, table
+from nextword.jobs.tables import grams, records_by_order, saved_count_table, table
 from nextword.operators.scoring import collapse_ties, context_summary as summarise_contexts
 from nextword.plans import analysis, sketches
 from nextword.plans.model import corpus_counts, model_from_count_table
@@ -76,4 +76,20 @@ def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most frequent accepted words with guaranteed lower and upper count bounds."""
-    return sketches.approx_top_words(table(spark, data_dir, "gram1_records"), k=1000, top=100)
+    return sketches.approx_top_words(table(spark, data_dir, "gram1_records"), top=100)
+
+
+def yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every accepted n-gram by decade."""
+    return analysis.yearly_counts(records_by_order(spark, data_dir))
+
+
+def context_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How uncertain the next word is after each two-word context, ties included."""
+    counts = saved_count_table(spark, data_dir, workspace.new_run_folder(spark, "context_entropy"))
+    return analysis.context_entropy(model_from_count_table(counts, collapse=False))
+
+
+def word_pair_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of the 2-gram corpus stand together more often than by chance."""
+    return analysis.word_pair_association(corpus_counts(table(spark, data_dir, "gram2_records"), 2))

@@ -14,10 +14,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table; the known tables are read with their fixed schema."""
-    reader = spark.read
-    if name in TABLE_SCHEMAS:
-        reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    found = spark.read.parquet(path)
+    if name not in TABLE_SCHEMAS:
+        return found
+    if missing := set(TABLE_SCHEMAS[name].names) - set(found.columns):
+        raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def grams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -32,8 +35,8 @@ def saved_count_table(spark: SparkSession, data_dir: str, run_dir: str) -> DataF
     """Saved count lines parsed and summed once, written to `run_dir/summed_counts` and read back.
 
     Every later lookup (words, word pairs, trigrams, the total) reads this table instead
-    of parsing the text lines again.
+    of parsing the text lines again, and of its folders only that of the order it needs.
     """
     path = f"{run_dir}/summed_counts"
-    summed_counts(table(spark, data_dir, "count_lines")).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    summed_counts(table(spark, data_dir, "count_lines")).write.mode("errorifexists").partitionBy("order_n").parquet(path)
+    return spark.read.parquet(path).select("order_n", "ngram", "cnt")

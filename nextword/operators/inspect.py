@@ -20,7 +20,7 @@ from nextword.functions.text import (
 )
 from nextword.operators.rows import repeat_rows
 from nextword.schemas import SENTINEL
-from nextword.sources.counts import saved_counts
+from nextword.sources.counts import parse_count_lines, scoring_counts
 from nextword.sources.model import read_model_tsv
 
 
@@ -48,8 +48,11 @@ def duplicate_records(records_by_order: dict[int, DataFrame]) -> DataFrame:
 
 
 def incomplete_trigrams(count_lines: DataFrame) -> DataFrame:
-    """Saved trigrams lacking a word or word-pair count, with a flag per missing lookup."""
-    counts = saved_counts(count_lines)
+    """Saved trigrams lacking a word or word-pair count, with a flag per missing lookup.
+
+    A key counts as present whatever its line's count says; unreadable counts have a check of their own.
+    """
+    counts = scoring_counts(parse_count_lines(count_lines)).select("order_n", "ngram").distinct()
 
     def keys(n: int, name: str) -> DataFrame:
         return counts.where(F.col("order_n") == n).select(
@@ -103,7 +106,7 @@ def dropped_tie_rows(model_lines: DataFrame) -> DataFrame:
     joined = copies.join(smallest, cond).select(*[copies[c] for c in group], "w3", "_n", "_min")
     extra = joined.select(
         "w1", "w2", "w3", "prob",
-        F.when(F.col("w3") == F.col("_min"), F.col("_n") - 1).otherwise(F.col("_n")).alias("_times"),
+        F.when(F.col("w3").eqNullSafe(F.col("_min")), F.col("_n") - 1).otherwise(F.col("_n")).alias("_times"),
     )
     return repeat_rows(extra, "_times").select("w1", "w2", "w3", "prob")
 

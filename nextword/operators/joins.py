@@ -59,10 +59,17 @@ def attach_lookups(
 ) -> DataFrame:
     """ngram, w1, w2, w3 and the five count lookups n3, c1, n1, c2, n2 (no corpus total).
 
-    The word-pair lookups run first: pairs are the counts most often missing, so with
-    inner joins they shrink the trigram side before it is shuffled for the word lookups.
+    The last word of 'w1 w2' is w2 and that of 'w2 w3' is w3. For complete trigrams the word
+    counts therefore travel with the word pairs, and the much larger trigram table is
+    shuffled twice, never by a single hot word. With `how="left"` a word's count has to
+    survive a missing pair, so words are looked up on their own.
     """
     tri = split_trigram(trigram_counts.select("ngram", F.col("cnt").alias("n3")))
+    if how == "inner":
+        last = bigram_counts.select(F.col("ngram").alias("pair"), "cnt", F.split_part("ngram", F.lit(" "), F.lit(2)).alias("word"))
+        pairs = last.join(_lookup(unigram_counts, "word", "of_word"), "word").drop("word")
+        tri = tri.join(pairs.toDF("context", "c2", "c1"), "context")
+        return tri.join(pairs.toDF("suffix", "n2", "n1"), "suffix")
     tri = join_bigram_counts(tri, bigram_counts, how)
     return join_unigram_counts(tri, unigram_counts, how)
 

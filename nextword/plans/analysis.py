@@ -7,11 +7,15 @@ before the shuffle, and full ranks come from a range-partitioned sort and number
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextword.functions.scoring import probability
-from nextword.operators.counting import corpus_total_both
+from nextword.functions.text import rtrim_spaces
+from nextword.operators.counting import checked_sum, corpus_total_both
+from nextword.operators.filtering import filter_valid_ngrams
 from nextword.operators.joins import attach_lookups, split_trigram
 from nextword.operators.scoring import best_next_words, number_rows, rank_in_context, sort_model
 from nextword.plans.model import build_model, corpus_counts
@@ -149,3 +153,46 @@ def complete_with(c0: str) -> Column:
         cond = cond & F.col(c).isNotNull()
     return cond & (F.col("c1") > 0) & (F.col("c2") > 0)
 
+
+
+def yearly_counts(records_by_order: dict[int, DataFrame], **filter_args) -> DataFrame:
+    """(n, ngram, decade, occurrences): how the use of each accepted n-gram shifts over the decades.
+
+    Records without a year belong to no decade; those with a missing or negative count are dropped.
+    """
+    parts = []
+    for n, records in sorted(records_by_order.items()):
+        good = filter_valid_ngrams(records.select("ngram", "year", "occurrences"), n, **filter_args)
+        good = good.where(F.col("year").isNotNull() & (F.col("occurrences") >= 0))
+        decade = (F.floor(F.col("year") / 10) * 10).cast("int")
+        sums = good.groupBy(rtrim_spaces("ngram").alias("ngram"), decade.alias("decade"))
+        sums = sums.agg(checked_sum("occurrences", "decade count").cast("bigint").alias("occurrences"))
+        parts.append(sums.select(F.lit(n).alias("n"), "ngram", "decade", "occurrences"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def context_entropy(model: DataFrame) -> DataFrame:
+    """(w1, w2, entropy): bits of the normalised next-word distribution of each context.
+
+    With S the sum of a context's scores s, it is log2(S) - sum(s * log2(s)) / S, so a context of any size
+    is one partial aggregate. It is null where all scores are 0.
+    """
+    part = F.when(F.col("prob") > 0, F.col("prob") * F.log2("prob")).otherwise(0.0)
+    sums = model.groupBy("w1", "w2").agg(F.sum("prob").alias("s"), F.sum(part).alias("t"))
+    entropy = F.when(F.col("s") > 0, F.greatest(F.lit(0.0), F.log2("s") - F.col("t") / F.col("s")))
+    return sums.select("w1", "w2", entropy.alias("entropy"))
+
+
+def word_pair_association(pair_counts: DataFrame) -> DataFrame:
+    """(w1, w2, cnt, npmi): normalised pointwise mutual information of every pair in `pair_counts(ngram, cnt)`.
+
+    It is 1 where neither word stands in its place without the other, 0 where they meet as often as by chance,
+    and null where one pair is the whole corpus.
+    """
+    word = lambda i: F.split_part("ngram", F.lit(" "), F.lit(i))
+    pairs = pair_counts.where("cnt > 0").select(word(1).alias("w1"), word(2).alias("w2"), "cnt")
+    total = pairs.agg(F.sum("cnt").cast("double").alias("total"))
+    side = lambda w, name: pairs.groupBy(w).agg(F.sum("cnt").cast("double").alias(name))
+    joined = pairs.join(side("w1", "a"), "w1").join(side("w2", "b"), "w2").crossJoin(F.broadcast(total))
+    npmi = F.log(F.col("cnt") / F.col("a") * F.col("total") / F.col("b")) / -F.log(F.col("cnt") / F.col("total"))
+    return joined.select("w1", "w2", "cnt", F.when(F.col("cnt") < F.col("total"), npmi).alias("npmi"))

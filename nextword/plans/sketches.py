@@ -4,23 +4,15 @@
   n-grams, small fixed-size sketches merged by one reducer per bucket, so no n-gram is
   shuffled;
 * count quantiles: Greenwald-Khanna summaries (`percentile_approx`) over exact counts;
-* frequent words: mergeable Misra-Gries summaries. Each task reduces its records to at
-  most `k` weighted counters; the summaries are merged by adding counters and cutting
-  again at the (k+1)-th largest. Every reported count is a lower bound whose error is at
-  most the sum of the cuts, which is at most total weight / (k + 1).
+* frequent words: sums that aggregate before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextword.plans.model import corpus_counts
-from nextword.functions.text import rtrim_spaces
-from nextword.operators.filtering import filter_valid_ngrams
 from nextword.schemas import HEBREW_LETTERS
 
 
@@ -71,55 +63,12 @@ def approx_count_quantiles(
     )
 
 
-_SUMMARY = "ngram string, cnt long, cut long"
-
-
-def _misra_gries(k: int):
-    """Per task: exact weighted counts of the task's words cut to at most k counters.
-
-    Emits one row per kept word and one row with a NULL word carrying the task's cut.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for b in batches:
-            part = b.groupby("ngram", sort=False)["occurrences"].sum()
-            counts = counts.add(part, fill_value=0).astype("int64")
-        cut = 0
-        if len(counts) > k:
-            cut = int(counts.nlargest(k + 1).iloc[-1])
-            counts = counts[counts > cut]
-        rows = pd.DataFrame({"ngram": counts.index.astype(str), "cnt": counts.values.astype("int64"), "cut": 0})
-        marker = pd.DataFrame({"ngram": [None], "cnt": [0], "cut": [cut]})
-        yield pd.concat([rows, marker], ignore_index=True)
-
-    return summarise
-
-
-def approx_top_words(
-    records: DataFrame, k: int = 1000, top: int = 100, letter: str = HEBREW_LETTERS, min_len: int = 2
-) -> DataFrame:
-    """(rank, ngram, cnt_low, cnt_high): frequent accepted words with guaranteed count bounds.
+def approx_top_words(records: DataFrame, top: int = 100, letter: str = HEBREW_LETTERS, min_len: int = 2) -> DataFrame:
+    """(rank, ngram, cnt_low, cnt_high): the most frequent accepted words and bounds of their counts.
 
-    cnt_low <= true count <= cnt_high for every reported word, and every word whose
-    true count exceeds the reported error bound is among the k kept. One scan of the
-    corpus; each task sends at most k + 1 rows, and the merge handles k rows per task.
+    One scan. Summing before the shuffle leaves a row per word and task, fewer than any summary with a
+    useful bound would need on a vocabulary, so the counts are exact and both bounds equal them.
     """
-    ok = (
-        filter_valid_ngrams(records.select("ngram", "occurrences"), 1, letter, min_len)
-        .where(F.col("occurrences") >= 0)
-        .select(rtrim_spaces("ngram").alias("ngram"), "occurrences")
-    )
-    summaries = ok.mapInPandas(_misra_gries(k), _SUMMARY)
-    tasks_cut = summaries.where(F.col("ngram").isNull()).agg(F.coalesce(F.sum("cut"), F.lit(0)).alias("tasks_cut"))
-    merged = summaries.where(F.col("ngram").isNotNull()).groupBy("ngram").agg(F.sum("cnt").alias("cnt"))
-    final_cut = (
-        merged.orderBy(F.col("cnt").desc()).offset(k).limit(1).agg(F.coalesce(F.max("cnt"), F.lit(0)).alias("final_cut"))
-    )
-    bounds = F.broadcast(tasks_cut.crossJoin(final_cut))
-    kept = merged.crossJoin(bounds).where(F.col("cnt") > F.col("final_cut"))
-    best = kept.select(
-        "ngram", F.col("cnt").alias("cnt_low"), (F.col("cnt") + F.col("tasks_cut")).alias("cnt_high")
-    ).orderBy(F.col("cnt_low").desc(), F.col("ngram").asc()).limit(top)
-    w = Window.orderBy(F.col("cnt_low").desc(), F.col("ngram").asc())
-    return best.select(F.row_number().over(w).cast("int").alias("rank"), "ngram", "cnt_low", "cnt_high")
+    best = corpus_counts(records, 1, letter, min_len).orderBy(F.desc("cnt"), "ngram").limit(top)
+    rank = F.row_number().over(Window.orderBy(F.desc("cnt"), "ngram")).cast("int")
+    return best.select(rank.alias("rank"), "ngram", F.col("cnt").alias("cnt_low"), F.col("cnt").alias("cnt_high"))

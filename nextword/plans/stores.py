@@ -59,8 +59,12 @@ class _Store:
     def _new_folder(self, kind: str) -> str:
         return f"{self.root}/{kind}/{uuid.uuid4().hex}"
 
-    def _commit(self, record: dict) -> None:
-        workspace.next_commit(self.spark, self.log, record)
+    def _read_state(self) -> tuple[int, dict | None]:
+        return workspace.latest_state(self.spark, self.log)
+
+    def _commit(self, number: int, record: dict) -> bool:
+        """Follow commit `number`; False if another writer did so first, whose state then counts."""
+        return workspace.commit_after(self.spark, self.log, number, record)
 
 
 class CountStore(_Store):
@@ -77,12 +81,11 @@ class CountStore(_Store):
             return state
         folder = self._write_counts(counts)
         record = {"counts": folder, "deliveries": [], "model": None}
-        self._commit(record)
-        return record
+        return record if self._commit(0, record) else self.state()
 
     def _write_counts(self, counts: DataFrame) -> str:
         folder = self._new_folder("counts")
-        counts.select("order_n", "ngram", "cnt").write.mode("errorifexists").parquet(f"{folder}/table")
+        counts.select("order_n", "ngram", "cnt").write.mode("errorifexists").partitionBy("order_n").parquet(f"{folder}/table")
         saved = self.spark.read.parquet(f"{folder}/table")
         for n in (1, 2, 3):
             count_lines_text(saved.where(F.col("order_n") == n)).write.mode("errorifexists").text(
@@ -94,32 +97,41 @@ class CountStore(_Store):
         state = self.state()
         if state is None:
             raise RuntimeError(f"{self.root} holds no counts yet")
-        return self.spark.read.parquet(f"{state['counts']}/table")
+        return self._saved_counts(state)
+
+    def _saved_counts(self, state: dict) -> DataFrame:
+        return self.spark.read.parquet(f"{state['counts']}/table").select("order_n", "ngram", "cnt")
 
     def merge(self, delivery: DataFrame) -> bool:
-        """Add a delivery's counting lines (identical lines once); False if already merged."""
-        state = self.state()
-        if state is None:
-            raise RuntimeError(f"{self.root} holds no counts yet")
+        """Add a delivery's counting lines (identical lines once); False if already merged.
+
+        If another delivery is committed meanwhile, this one is merged again with its result.
+        """
         digest = delivery_digest(delivery.select("order_n", "line"))
-        if digest in state["deliveries"]:
-            return False
         new = count_delivery(distinct_counting_lines(counting_lines(delivery)))
-        folder = self._write_counts(merge_counts(self.counts(), new))
-        self._commit({"counts": folder, "deliveries": state["deliveries"] + [digest], "model": None})
-        return True
+        while True:
+            number, state = self._read_state()
+            if state is None:
+                raise RuntimeError(f"{self.root} holds no counts yet")
+            if digest in state["deliveries"]:
+                return False
+            folder = self._write_counts(merge_counts(self._saved_counts(state), new))
+            if self._commit(number, {"counts": folder, "deliveries": state["deliveries"] + [digest], "model": None}):
+                return True
 
     def refresh_model(self, collapse: bool = True) -> DataFrame:
         """Rebuild the model from the current counts unless it is already built for them."""
-        state = self.state()
-        if state is None:
-            raise RuntimeError(f"{self.root} holds no counts yet")
-        if state.get("model") is None:
-            folder = self._new_folder("model")
-            publish_model(model_from_count_table(self.counts(), collapse), folder)
-            state = dict(state, model=folder)
-            self._commit(state)
-        return self.spark.read.parquet(f"{state['model']}/model")
+        while True:
+            number, state = self._read_state()
+            if state is None:
+                raise RuntimeError(f"{self.root} holds no counts yet")
+            if state.get("model") is None:
+                folder = self._new_folder("model")
+                publish_model(model_from_count_table(self._saved_counts(state), collapse), folder)
+                state = dict(state, model=folder)
+                if not self._commit(number, state):
+                    continue  # the counts have changed meanwhile
+            return self.spark.read.parquet(f"{state['model']}/model")
 
 
 class IngestStore(_Store):
@@ -131,17 +143,20 @@ class IngestStore(_Store):
 
     def ingest(self, delivery: DataFrame) -> bool:
         """Parse and store one delivery; False when it was ingested before."""
-        state = self.state() or {"batches": [], "deliveries": []}
         digest = delivery_digest(delivery.select("rec_id", "order_n", "line"))
-        if digest in state["deliveries"]:
-            return False
-        folder = self._new_folder("batches")
-        ingest_lines(delivery).write.mode("errorifexists").parquet(f"{folder}/records")
-        quarantine_lines(delivery).write.mode("errorifexists").parquet(f"{folder}/quarantine")
-        self._commit(
-            {"batches": state["batches"] + [folder], "deliveries": state["deliveries"] + [digest]}
-        )
-        return True
+        folder = None
+        while True:
+            number, state = self._read_state()
+            state = state or {"batches": [], "deliveries": []}
+            if digest in state["deliveries"]:
+                return False
+            if folder is None:
+                folder = self._new_folder("batches")
+                ingest_lines(delivery).write.mode("errorifexists").parquet(f"{folder}/records")
+                quarantine_lines(delivery).write.mode("errorifexists").parquet(f"{folder}/quarantine")
+            record = {"batches": state["batches"] + [folder], "deliveries": state["deliveries"] + [digest]}
+            if self._commit(number, record):
+                return True
 
     def _read(self, part: str) -> DataFrame:
         state = self.state()

@@ -16,6 +16,7 @@ import tempfile
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -62,8 +63,15 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if not fs.rename(tmp, p):
-        raise FileExistsError(path)
+    # Unlike FileSystem.rename, this one never replaces a file.
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    none = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(fs.makeQualified(tmp), fs.makeQualified(p), none)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            raise FileExistsError(path) from error
+        raise
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
@@ -92,6 +100,21 @@ def read_json(spark: SparkSession, path: str):
     return json.loads(read_text_file(spark, path))
 
 
+def latest_state(spark: SparkSession, log_dir: str) -> tuple[int, dict | None]:
+    """Number and record of the latest commit; 0 and None before the first."""
+    names = [n for n in list_names(spark, log_dir) if n.endswith(".json")]
+    return (int(max(names).split(".")[0]), read_json(spark, f"{log_dir}/{max(names)}")) if names else (0, None)
+
+
+def commit_after(spark: SparkSession, log_dir: str, number: int, record: dict) -> bool:
+    """Commit a record based on the state of commit `number`; False if another writer came first."""
+    try:
+        write_json(spark, f"{log_dir}/{number + 1:09d}.json", record)
+    except FileExistsError:
+        return False
+    return True
+
+
 def next_commit(spark: SparkSession, log_dir: str, record: dict) -> int:
     """Append a numbered commit record to a log folder; returns its number."""
     names = [n for n in list_names(spark, log_dir) if n.endswith(".json")]

@@ -58,7 +58,7 @@ DOCUMENT_SCHEMA = T.StructType(
     ]
 )
 
-# Input tables read with a fixed schema: a file whose columns differ fails at the scan.
+# Input tables read with a fixed schema: a file that lacks one of the columns is refused.
 TABLE_SCHEMAS = {
     "gram1_records": RECORD_SCHEMA,
     "gram2_records": RECORD_SCHEMA,

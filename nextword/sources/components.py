@@ -28,4 +28,4 @@ def parse_component_lines(lines: DataFrame) -> DataFrame:
 
 def read_components_tsv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read the outputs of both join steps as one long table."""
-    return parse_component_lines(spark.read.text(paths).withColumnRenamed("value", "line"))
+    return parse_component_lines(spark.read.text(paths, lineSep="\n").withColumnRenamed("value", "line"))

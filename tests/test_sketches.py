@@ -29,10 +29,10 @@ def test_count_quantiles_rank_error(gram):
         assert below - 0.01 <= r.q <= at_or_below + 0.01
 
 
-@pytest.mark.parametrize("k,parts", [(50, 1), (50, 7), (2000, 4)])
-def test_top_words_bounds_hold(spark, gram, k, parts):
+@pytest.mark.parametrize("parts", [1, 7])
+def test_top_words_bounds_hold(spark, gram, parts):
     exact = {r.ngram: r.cnt for r in corpus_counts(gram[1], 1).collect()}
-    got = approx_top_words(gram[1].repartition(parts), k=k, top=20).collect()
+    got = approx_top_words(gram[1].repartition(parts), top=20).collect()
     assert [r.rank for r in got] == list(range(1, len(got) + 1))
     for r in got:
         assert r.cnt_low <= exact[r.ngram] <= r.cnt_high
@@ -44,5 +44,5 @@ def test_top_words_bounds_hold(spark, gram, k, parts):
 def test_top_words_small_input_is_exact(spark):
     rows = [(i, w, 2000, c, 1, 1) for i, (w, c) in enumerate([("אב", 5), ("גד", 3), ("אב", 1), ("xx", 9), ("הו", None)])]
     df = spark.createDataFrame(rows, "rec_id long, ngram string, year int, occurrences long, pages long, books long")
-    got = [(r.rank, r.ngram, r.cnt_low, r.cnt_high) for r in approx_top_words(df, k=10).collect()]
+    got = [(r.rank, r.ngram, r.cnt_low, r.cnt_high) for r in approx_top_words(df, top=10).collect()]
     assert got == [(1, "אב", 6, 6), (2, "גד", 3, 3)]
