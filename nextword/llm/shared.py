@@ -90,7 +90,7 @@ def word_codes(texts: pa.Array, strip: str = "") -> tuple[np.ndarray, np.ndarray
     return starts - starts[0], codes, hashes
 
 
-def text_batches(batches, size: int = 4 << 20):
+def text_batches(batches, size: int = 2 << 20):
     """The rows of Arrow batches in batches of about `size` bytes: array operations pay off, memory stays bounded."""
     held, waiting = [], 0
     for batch in batches:
