@@ -81,7 +81,8 @@ def count_tokens(files: DataFrame, end_id: int, dtype: str = "<u2", block: int =
 
     sized = files.select("file").distinct().mapInArrow(blocks, "file string, size long").where("size > 0")
     parts = sized.select("file", "size", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block))).alias("start"))
-    found = parts.repartition("file", "start").mapInArrow(search, "file string, start long, ends array<long>")
+    # With a number of partitions, the few small rows aren't put together into one task.
+    found = parts.repartition(max(1, parts.count()), "file", "start").mapInArrow(search, "file string, start long, ends array<long>")
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     stitched = found.select(
         "file",

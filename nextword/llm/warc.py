@@ -147,7 +147,8 @@ def read_archives(files: DataFrame, payload: bool = True) -> DataFrame:
                 if rows:
                     yield batch(rows)
 
-    return files.repartition("file").mapInArrow(read, RECORDS + ", html string" * payload)
+    # A task for each file or so: a list of names is so small that it would otherwise end up in one task.
+    return files.repartition(max(1, files.count()), "file").mapInArrow(read, RECORDS + ", html string" * payload)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
