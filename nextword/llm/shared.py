@@ -91,8 +91,11 @@ def word_codes(texts: pa.Array, strip: str = "") -> tuple[np.ndarray, np.ndarray
 
 
 def text_batches(batches, size: int = 2 << 20):
-    """The rows of Arrow batches in batches of about `size` bytes: array operations pay off, memory stays bounded."""
-    held, waiting = [], 0
+    """The rows of Arrow batches in batches of about `size` bytes: array operations pay off, memory stays bounded.
+
+    What a batch needed is given back to the system after it: workers live on, and Arrow would keep its peak for them.
+    """
+    pool, held, waiting = pa.default_memory_pool(), [], 0
     for batch in batches:
         step = max(1, batch.num_rows * size // max(batch.nbytes, 1))
         for start in range(0, batch.num_rows, step):
@@ -101,5 +104,7 @@ def text_batches(batches, size: int = 2 << 20):
             if waiting >= size:
                 yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
                 held, waiting = [], 0
+                pool.release_unused()
     if held:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        pool.release_unused()
