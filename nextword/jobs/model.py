@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextword.jobs.tables import grams, saved_count_table, table_path
 from nextword.plans import workspace
 from nextword.plans.model import model_from_count_table
-from nextword.plans.steps import ResumableModelBuild, build_model_job, publish_model
+from nextword.plans.steps import ResumableModelBuild, build_model_job, min_count_model_job, publish_model
 
 MODEL_COLUMNS = ["pos", "w1", "w2", "w3", "prob"]
 
@@ -30,6 +30,12 @@ def build_model_token_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_model_job(*grams(spark, data_dir), out, c0_mode="tokens").select(*MODEL_COLUMNS)
 
 
+def min_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sorted next-word table without the rarer half of the trigrams."""
+    out = workspace.new_run_folder(spark, "min_count_model")
+    return min_count_model_job(*grams(spark, data_dir), out).select(*MODEL_COLUMNS, "min_count")
+
+
 def model_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved count lines to the sorted next-word table."""
     out = workspace.new_run_folder(spark, "model_from_counts")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nextword.schemas import TABLE_SCHEMAS
-from nextword.sources.counts import summed_counts
+from nextword.sources.counts import save_summed_counts
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,6 +37,4 @@ def saved_count_table(spark: SparkSession, data_dir: str, run_dir: str) -> DataF
     Every later lookup (words, word pairs, trigrams, the total) reads this table instead
     of parsing the text lines again, and of its folders only that of the order it needs.
     """
-    path = f"{run_dir}/summed_counts"
-    summed_counts(table(spark, data_dir, "count_lines")).write.mode("errorifexists").partitionBy("order_n").parquet(path)
-    return spark.read.parquet(path).select("order_n", "ngram", "cnt")
+    return save_summed_counts(table(spark, data_dir, "count_lines"), f"{run_dir}/summed_counts")

@@ -91,6 +91,20 @@ def build_model_job(
     return publish_model(score_counts(uni, bi, tri, total, collapse), out_dir)
 
 
+def min_count_model_job(
+    gram1: DataFrame, gram2: DataFrame, gram3: DataFrame, out_dir: str, quantile: float = 0.5, accuracy: int = 1_000
+) -> DataFrame:
+    """The model of the trigrams whose count reaches the approximate `quantile` of all trigram counts.
+
+    The rank error of the threshold is at most 1/accuracy; it is in the column min_count. Word and pair
+    counts still come from all records, so a trigram that stays keeps its score.
+    """
+    uni, bi, tri = (count_step(g, n, f"{out_dir}/{n}gram", text=False) for n, g in enumerate((gram1, gram2, gram3), 1))
+    least = F.lit(tri.agg(F.percentile_approx("cnt", quantile, accuracy)).first()[0]).cast("bigint")
+    model = score_counts(uni, bi, tri.where(F.col("cnt") >= least), corpus_total(uni))
+    return publish_model(model, out_dir).withColumn("min_count", least)
+
+
 # ---------------------------------------------------------------------------------------
 # Resumable seven-step run
 # ---------------------------------------------------------------------------------------

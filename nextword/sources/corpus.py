@@ -17,17 +17,23 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def read_ngram_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     """Scan a SequenceFile corpus of (64-bit key, text value) records; keep the values.
 
-    Hadoop has no DataFrame source for SequenceFiles, so each split is read by its own
-    task through the Hadoop input format and handed to Spark as text; the key is never
-    converted. For repeated use, convert a large corpus to Parquet once.
+    Spark's SequenceFile reader converts the records inside the JVM, so nothing passes through Python.
     """
-    rdd = spark.sparkContext.newAPIHadoopFile(
+    jvm = spark.sparkContext._jvm
+    module = lambda package, name: getattr(getattr(package, f"{name}$"), "MODULE$")
+    tags, converters = module(jvm.scala.reflect, "ClassTag"), module(jvm.org.apache.spark, "WritableConverter")
+    context = spark.sparkContext._jsc.sc()
+    pairs = context.sequenceFile(
         path,
-        "org.apache.hadoop.mapreduce.lib.input.SequenceFileInputFormat",
-        "org.apache.hadoop.io.LongWritable",
-        "org.apache.hadoop.io.Text",
+        context.defaultMinPartitions(),
+        tags.Long(),
+        tags.apply(jvm.java.lang.Class.forName("java.lang.String")),
+        converters.longWritableConverterFn(),
+        converters.stringWritableConverterFn(),
     )
-    return spark.createDataFrame(rdd.map(lambda kv: (kv[1],)), "line string")
+    encoders = jvm.org.apache.spark.sql.Encoders
+    typed = spark._jsparkSession.createDataset(pairs, encoders.tuple(encoders.LONG(), encoders.STRING()))
+    return DataFrame(typed.toDF(), spark).select(F.col("_2").alias("line"))
 
 
 def write_ngram_sequencefile(lines: DataFrame, path: str, key: str = "rec_id", value: str = "line") -> None:

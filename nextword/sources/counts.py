@@ -53,6 +53,12 @@ def summed_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def save_summed_counts(lines: DataFrame, path: str) -> DataFrame:
+    """`summed_counts` written to a new folder and read back: a lookup reads only the part of its order."""
+    summed_counts(lines).write.mode("errorifexists").partitionBy("order_n").parquet(path)
+    return lines.sparkSession.read.parquet(path).select("order_n", "ngram", "cnt")
+
+
 def scoring_counts(counts: DataFrame) -> DataFrame:
     """Rows of a summed count table usable as n-gram counts: the key is exactly order_n
     non-empty words joined by single spaces, and not the sentinel."""
