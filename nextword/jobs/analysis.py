@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextword.jobs.tables import grams, records_by_order, saved_count_table, table
 from nextword.operators.scoring import collapse_ties, context_summary as summarise_contexts
-from nextword.plans import analysis, sketches
+from nextword.plans import analysis, sketches, suggestions
 from nextword.plans.model import corpus_counts, model_from_count_table
 from nextword.schemas import HOT_WORD
 from nextword.plans import workspace
@@ -93,3 +93,8 @@ def context_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_pair_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which words of the 2-gram corpus stand together more often than by chance."""
     return analysis.word_pair_association(corpus_counts(table(spark, data_dir, "gram2_records"), 2))
+
+
+def phrase_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every context of the model from saved counts, continued word by word for as long as the model has an answer."""
+    return suggestions.phrase_completions(_model(spark, data_dir), workspace.new_run_folder(spark, "phrases"))

@@ -14,6 +14,7 @@ from nextword.operators.joins import attach_all_counts
 from nextword.plans import workspace
 from nextword.plans.delivery import count_delivery, counting_lines, delivery_total, distinct_counting_lines
 from nextword.plans.stores import CountStore, IngestStore
+from nextword.plans.suggestions import suggest_next_words as suggest
 from nextword.sources.counts import (
     count_lines_text,
     counts_of_order,
@@ -66,7 +67,6 @@ def _merged(spark: SparkSession, data_dir: str) -> CountStore:
     store.init(summed_counts(table(spark, data_dir, "count_lines")))
     delivery = table(spark, data_dir, "corpus_lines")
     store.merge(delivery)
-    store.merge(delivery)  # already merged: nothing is added twice
     return store
 
 
@@ -78,8 +78,7 @@ def merge_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_model_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next-word table rebuilt from the merged counts, published only when complete."""
     store = _merged(spark, data_dir)
-    store.refresh_model()
-    return store.refresh_model().select(*MODEL_COLUMNS)  # second call finds the model already built
+    return store.refresh_model().select(*MODEL_COLUMNS)
 
 
 def score_delivery_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +92,10 @@ def score_delivery_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     n3 = counts_of_order(usable, 3).select("ngram", F.col("cnt").alias("_n3"))
     wide = wide.drop("n3").join(n3, "ngram", "left").withColumnRenamed("_n3", "n3")
     return wide.select("w1", "w2", "w3", F.when(complete(), probability()).alias("prob"))
+
+
+def suggest_next_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A next word for every word pair of a delivery, from the saved counts, with the level of context it needed."""
+    pairs = counting_lines(table(spark, data_dir, "corpus_lines").where("order_n = 2")).select("ngram").distinct()
+    contexts = pairs.select(*(F.split_part("ngram", F.lit(" "), F.lit(i)).alias(f"w{i}") for i in (1, 2)))
+    return suggest(contexts, saved_count_table(spark, data_dir, workspace.new_run_folder(spark, "suggestions")))

@@ -511,3 +511,30 @@ SELECT row_number() OVER (ORDER BY w1, w2, prob DESC) AS pos, w1, w2, w3, prob F
 """
 ORACLES["records_from_documents"] = DOCUMENT_RECORDS_SQL
 ORACLES["documents_next_word_model"] = DOCUMENTS_NEXT_WORD_TABLE_SQL
+
+# A next word for each word pair of the delivery: from trigrams, else from pairs, else the most frequent word.
+SUGGESTED_NEXT_WORDS_SQL = f"""
+WITH {SAVED_COUNTS_CTE}, {SCORED_CTE}, {_COUNTING_LINES},
+asked AS (SELECT DISTINCT split_part(ngram, ' ', 1) AS w1, split_part(ngram, ' ', 2) AS w2 FROM cnt_lines WHERE order_n = 2),
+third AS (SELECT w1, w2, w3 FROM p QUALIFY row_number() OVER (PARTITION BY w1, w2 ORDER BY prob DESC, w3) = 1),
+second AS (SELECT split_part(ngram, ' ', 1) AS w2, split_part(ngram, ' ', 2) AS x FROM b
+           QUALIFY row_number() OVER (PARTITION BY split_part(ngram, ' ', 1) ORDER BY cnt DESC, ngram) = 1),
+top AS (SELECT max(ngram) AS x FROM (SELECT ngram FROM u ORDER BY cnt DESC, ngram LIMIT 1))
+SELECT a.w1, a.w2, coalesce(w3, second.x, top.x) AS next_word,
+       CASE WHEN w3 IS NOT NULL THEN 3 WHEN second.x IS NOT NULL THEN 2 WHEN top.x IS NOT NULL THEN 1 END AS level
+FROM asked a LEFT JOIN third USING (w1, w2) LEFT JOIN second ON second.w2 = a.w2 CROSS JOIN top
+"""
+
+# Phrases that grow by the best next word of their last two words; seen holds the pairs passed so far.
+PHRASE_COMPLETIONS_SQL = f"""
+WITH RECURSIVE {SAVED_COUNTS_CTE}, {SCORED_CTE},
+best AS MATERIALIZED (SELECT w1, w2, w3 FROM p QUALIFY row_number() OVER (PARTITION BY w1, w2 ORDER BY prob DESC, w3) = 1),
+grow AS (SELECT w1, w2, w2 AS e1, w3 AS e2, w3 AS completion, [w1 || ' ' || w2] AS seen FROM best
+         UNION ALL
+         SELECT g.w1, g.w2, g.e2, n.w3, completion || ' ' || n.w3, list_append(seen, e1 || ' ' || e2)
+         FROM grow g JOIN best n ON n.w1 = g.e1 AND n.w2 = g.e2 WHERE NOT list_contains(seen, e1 || ' ' || e2))
+SELECT w1, w2, arg_max(completion, len(seen)) AS completion FROM grow GROUP BY w1, w2
+"""
+
+ORACLES["suggest_next_words"] = SUGGESTED_NEXT_WORDS_SQL
+ORACLES["phrase_completions"] = PHRASE_COMPLETIONS_SQL
