@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def saved(df: DataFrame, path: str) -> DataFrame:
@@ -27,6 +29,15 @@ def keep_ids(df: DataFrame, ids: DataFrame, column: str, how: str = "left_semi",
     return df.join(F.broadcast(ids) if small else ids, column, how)
 
 
+def with_columns(df: DataFrame, work: Callable, added: str) -> DataFrame:
+    """`df` through `work`, a function of Arrow batches that appends the columns `added` (a schema). They replace
+    columns of the same names. Column names with dots, which mapInArrow can't take, come back as they were."""
+    new = StructType.fromDDL(added)
+    df = df.select(*(F.col(f"`{c.replace('`', '``')}`") for c in df.columns if c.lower() not in {f.name.lower() for f in new}))
+    plain = df.toDF(*(f"{i} {c.replace('.', ' ')}" if "." in c else c for i, c in enumerate(df.columns)))
+    return plain.mapInArrow(work, StructType([*plain.schema, *new])).toDF(*df.columns, *new.names)
+
+
 def tokenizer_file(name: str) -> str:
     """Path of a vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
