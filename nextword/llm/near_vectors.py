@@ -86,28 +86,36 @@ class MultiIndex:
         return np.concatenate(rows), np.concatenate(cells)
 
 
-def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id that each row reaches within a block's matrix of links."""
-    root = ids.copy()
+def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row of either side reaches through the links between them."""
+    most = np.iinfo(np.int64).max
     while True:
-        new = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(1))
-        if (new == root).all():
-            return root
-        root = new
+        new_left = np.minimum(left, np.where(linked, right, most).min(1, initial=most))
+        new_right = np.minimum(right, np.where(linked.T, new_left, most).min(1, initial=most))
+        if (new_left == left).all() and (new_right == right).all():
+            return left, right
+        left, right = new_left, new_right
 
 
 def compare_block(rows: pa.Table, threshold: float) -> pa.Table:
-    """Verify the pairs of one cell (or of two blocks of it): per vector its links here, and whom it is tied to."""
+    """Verify the pairs of a cell's block `one` of residents and its block `other`, or all else in `one` if that is the same:
+    per vector its links here, and whom it is tied to. Two visitors of a cell meet elsewhere."""
     ids, copies = (rows[c].to_numpy() for c in ("vec_id", "copies"))
     x, lives, block = unit(matrix(rows["embedding"].combine_chunks())), rows["lives"].to_numpy(zero_copy_only=False), rows["block"].to_numpy()
-    linked = x @ x.T >= threshold
-    linked &= lives[:, None] | lives  # two visitors meet elsewhere
-    if rows["one"][0].as_py() != rows["other"][0].as_py():
-        linked &= block[:, None] != block
-    np.fill_diagonal(linked, False)
-    links, root = linked @ copies, _roots(linked, ids)
+    one, other = rows["one"][0].as_py(), rows["other"][0].as_py()
+    left, right = np.flatnonzero(lives & (block == one)), np.flatnonzero(block == other)
+    linked = x[left] @ x[right].T >= threshold
+    linked &= left[:, None] != right
+    links = np.zeros(len(ids), np.int64)
+    links[left] = linked @ copies[right]
+    # Pairs of two residents of one block stand on both sides already.
+    links[right] += np.where((one == other) & lives[right], 0, copies[left] @ linked)
+    root = ids.copy()
+    root_left, root_right = _roots(linked, ids[left], ids[right])
+    root[right] = root_right
+    root[left] = np.minimum(root[left], root_left)
     some = links > 0
-    return pa.table({"a": ids[some], "b": root[some], "links": links[some].astype(np.int64)})
+    return pa.table({"a": ids[some], "b": root[some], "links": links[some]})
 
 
 def near_duplicate_vectors(vectors: DataFrame, folder: str, threshold: float = 0.95, recall: float = 0.999, most: int = 20_000) -> DataFrame:
@@ -135,10 +143,18 @@ def near_duplicate_vectors(vectors: DataFrame, folder: str, threshold: float = 0
 
     places = classes.select("vec_id", "copies", "embedding").mapInArrow(place, "vec_id long, copies long, embedding array<float>, cell long, lives boolean")
     places = saved(places, f"{folder}/places")
-    # A crowded cell is compared block by block: each of its rows goes to the tasks of its block's pairs.
-    blocks = places.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    spread = places.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-    spread = spread.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with"))
+    # A crowded cell is compared block by block, each block of residents with itself and every other block.
+    live = F.count_if("lives")
+    crowded = F.count("*") > BLOCK
+    blocks = places.groupBy("cell").agg(
+        F.when(crowded, F.ceil(live / BLOCK)).otherwise(1).alias("homes"), F.when(crowded, F.ceil((F.count("*") - live) / BLOCK)).otherwise(0).alias("visits"), live.alias("live")
+    )
+    spread = places.join(blocks.where("live > 0"), "cell")
+    own = F.xxhash64("vec_id")
+    alone = F.col("lives") | (F.col("visits") == 0)
+    spread = spread.withColumn("block", F.when(alone, F.pmod(own, "homes")).otherwise(F.col("homes") + F.pmod(own, F.greatest("visits", F.lit(1)))))
+    last = F.when(alone, F.col("homes") + F.col("visits")).otherwise(F.col("homes")) - 1
+    spread = spread.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("with"))
     spread = spread.select("vec_id", "copies", "embedding", "lives", "block", "cell", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other"))
     links = spread.groupBy("cell", "one", "other").applyInArrow(lambda rows: compare_block(rows, threshold), "a long, b long, links long")
     links = saved(links, f"{folder}/links")

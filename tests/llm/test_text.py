@@ -133,6 +133,26 @@ def test_near_duplicates_equal_brute_force(spark, scratch):
     assert found == {i: (c, i == c) for i, c in enumerate(least)}
 
 
+def test_near_duplicates_of_a_large_group(spark, scratch, monkeypatch):
+    """Comparisons stay in proportion to the documents, and links end within one class."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    base, seen = [word() for _ in range(150)], []
+    texts = []
+    for _ in range(2500):
+        copy = base.copy()
+        for at in rng.sample(range(150), rng.randint(0, 9)):
+            copy[at] = word()
+        texts.append(" ".join(copy))
+    check = near_documents.verified
+    monkeypatch.setattr(near_documents, "verified", lambda pairs, *rest: seen.append(pairs.count()) or check(pairs, *rest))
+    found = {r.doc_id: r.class_id for r in near_documents.near_duplicate_documents(documents(spark, enumerate(texts)), scratch).collect()}
+    pairs = [rng.sample(range(2500), 2) for _ in range(1000)]
+    links = [(a, b) for a, b in pairs if similarity(texts[a], texts[b]) >= 0.8]
+    assert sum(seen) < 4 * len(texts) and len(links) > 50
+    assert all(found[a] == found[b] for a, b in links)
+
+
 def test_near_duplicates_of_no_documents(spark, scratch):
     assert near_documents.near_duplicate_documents(documents(spark, []), scratch).count() == 0
 
