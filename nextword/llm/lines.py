@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.jobs.tables import table_path
-from nextword.llm.shared import saved
+from nextword.llm.shared import named, saved
 from nextword.plans.workspace import new_run_folder
 
 FAN = 3
@@ -57,13 +57,13 @@ def line_key(line: F.Column) -> F.Column:
     return F.when(F.length(bare) == F.octet_length(bare), F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
 
 
-def drop_repeated_lines(docs: DataFrame, folder: str, batches: int = 4) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, folder: str, batches: int = 4, counts: bool = True) -> DataFrame:
     """`docs` with each repeated line kept only in the document with the smallest doc_id that has it.
 
     Lines are parted by line feeds. Keys of at least LEAST characters found in several documents lose their lines in
     all but the first of these; other lines stay as they are. A null text is an empty one, with a single line.
-    Rows with one doc_id count as one document; rows without one keep all lines. Columns n_lines (before) and n_dropped
-    are added, or replaced.
+    Rows with one doc_id count as one document; rows without one keep all lines. With `counts`, columns n_lines (before)
+    and n_dropped are added, or replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines, row = F.split(text, "\n", -1), F.xxhash64(text)
@@ -86,17 +86,14 @@ def drop_repeated_lines(docs: DataFrame, folder: str, batches: int = 4) -> DataF
         dropped.append(own.join(repeated, HASHES).where("seen OR doc_id <> first").select("doc_id", "row", "at"))
     gone = reduce(DataFrame.union, dropped).groupBy("doc_id", "row").agg(F.collect_set("at").alias("gone"))
 
-    own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    whole = docs.select(F.struct(*own).alias("doc"), F.col("doc_id"), row.alias("row")).join(gone, ["doc_id", "row"], "left")
+    own = [c for c in docs.columns if not counts or c not in ("n_lines", "n_dropped")]
+    whole = docs.select(F.struct(*named(own)).alias("doc"), F.col("doc_id"), row.alias("row")).join(gone, ["doc_id", "row"], "left")
     text = F.coalesce(F.col("doc.text"), F.lit(""))
     lines = F.split(text, "\n", -1)
     stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
     kept = F.when(F.col("gone").isNull(), text).otherwise(F.array_join(F.transform(stay, lambda at: F.get(lines, at)), "\n"))
-    return whole.select(
-        *(kept.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in own),
-        F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"),
-    )
+    counted = [F.size(lines).cast("long").alias("n_lines"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped")]
+    return whole.select(*(kept.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in own), *(counted if counts else []))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

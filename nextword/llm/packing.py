@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nextword.jobs.tables import table_path
 from nextword.llm.shared import saved, tokenizer_file
-from nextword.llm.token_counts import encoding
+from nextword.llm.token_counts import encoding, token_ids
 from nextword.plans.workspace import new_run_folder
 
 GROUP = 10_000  # documents numbered by one task at a time
@@ -26,9 +26,9 @@ def token_lengths(docs: DataFrame, ranks: str) -> DataFrame:
     """doc_id and n_tokens of `docs(doc_id, text)` by a rank file's text; null and empty texts have none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_ordinary
+        encoder = encoding(ranks)
         for batch in batches:
-            sizes = [len(encode(text.as_py() or "")) for text in batch["text"]]
+            sizes = [len(token_ids(encoder, text.as_py())) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long")

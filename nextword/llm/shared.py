@@ -22,18 +22,16 @@ def saved(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_ids(df: DataFrame, ids: DataFrame, column: str, how: str = "left_semi", most: int = 2_000_000) -> DataFrame:
-    """Rows of `df` whose `column` is in `ids` (distinct, saved), or isn't, for `how` left_anti. Up to `most` ids are
-    broadcast, so that `df` isn't shuffled; more are joined by a shuffle. Both give the same rows."""
-    small = ids.limit(most + 1).count() <= most
-    return df.join(F.broadcast(ids) if small else ids, column, how)
+def named(names: list[str]) -> list[F.Column]:
+    """Columns by their exact names, which may hold dots."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
 
 
 def with_columns(df: DataFrame, work: Callable, added: str) -> DataFrame:
     """`df` through `work`, a function of Arrow batches that appends the columns `added` (a schema). They replace
     columns of the same names. Column names with dots, which mapInArrow can't take, come back as they were."""
     new = StructType.fromDDL(added)
-    df = df.select(*(F.col(f"`{c.replace('`', '``')}`") for c in df.columns if c.lower() not in {f.name.lower() for f in new}))
+    df = df.select(*named([c for c in df.columns if c.lower() not in {f.name.lower() for f in new}]))
     plain = df.toDF(*(f"{i} {c.replace('.', ' ')}" if "." in c else c for i, c in enumerate(df.columns)))
     return plain.mapInArrow(work, StructType([*plain.schema, *new])).toDF(*df.columns, *new.names)
 

@@ -8,6 +8,7 @@ sum and maximum over the file's blocks, which numbers the documents and finds wh
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,6 +23,7 @@ from nextword.plans.workspace import new_run_folder
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 50256
+SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
 
 
 @cache
@@ -32,6 +34,20 @@ def encoding(ranks: str):
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
 
+def token_ids(encoder, text: str | None, most: int = 100_000) -> list[int]:
+    """The ids of a text, null counting as empty.
+
+    More white space than `most` in a row would take the splitter more stack than it has. It is encoded in parts; its last
+    character, which can belong to the word after it, begins a part in any case."""
+    text, ids, start = text or "", [], 0
+    for space in SPACES.finditer(text) if len(text) > most else ():
+        if space.end() - space.start() > most:
+            for cut in [*range(space.start() + most, space.end() - 1, most), space.end() - 1]:
+                ids += encoder.encode_ordinary(text[start:cut])
+                start = cut
+    return ids + encoder.encode_ordinary(text[start:])
+
+
 def write_unindexed(docs: DataFrame, folder: str, ranks: str) -> DataFrame:
     """Encode `docs(doc_id, text)` into flat 16-bit files, each document followed by END_ID, as the rows come.
 
@@ -40,14 +56,14 @@ def write_unindexed(docs: DataFrame, folder: str, ranks: str) -> DataFrame:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, data, done = encoding(ranks).encode_ordinary, None, 0
+        encoder, data, done = encoding(ranks), None, 0
         for batch in batches:
             if data is None:
                 name = new_file(f"{folder}/data", "bin")
                 system, path = file_system(name)
                 data = system.open_output_stream(path)
             for text in batch["text"]:
-                data.write(np.array([*encode(text.as_py() or ""), END_ID], "<u2").tobytes())
+                data.write(np.array([*token_ids(encoder, text.as_py()), END_ID], "<u2").tobytes())
             n = batch.num_rows
             yield pa.RecordBatch.from_arrays([pa.array([name] * n), pa.array(range(done, done + n), pa.int64()), batch["doc_id"]], ["file", "doc", "doc_id"])
             done += n
@@ -102,4 +118,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), encoding="ascii") as file:
         names = write_unindexed(docs, new_run_folder(spark, "token_counts"), file.read())
-    return names.join(count_tokens(names, END_ID), ["file", "doc"]).select("doc_id", "n_tokens")
+    counts = count_tokens(names, END_ID)
+    # File names are long; their hashes do for the join.
+    short = lambda df, column: df.select(F.xxhash64("file").alias("file"), "doc", column)
+    return short(names, "doc_id").join(short(counts, "n_tokens"), ["file", "doc"]).select("doc_id", "n_tokens")

@@ -15,16 +15,15 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextword.jobs.tables import table_path
-from nextword.llm.shared import FlatFile, file_system, new_file, saved, tokenizer_file
+from nextword.llm.shared import FlatFile, file_system, new_file, saved, text_batches, tokenizer_file
 from nextword.plans.workspace import new_run_folder
 
-INDEX = "shard int, file string, dtype string, doc long, doc_id long"
-
 
 class WordEncoder:
     """Encodes with a tokenizer that drops white space, so that the ids of a text are those of its words.
@@ -47,18 +46,34 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as bytes of `dtype`; a null text counts as empty."""
+    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by `end_id`, and how many each has with it. Null texts count as empty."""
+        texts = pc.fill_null(texts, "")
+        # Arrow also splits at these four control characters, which aren't white space to the tokenizer.
+        whole = pc.match_substring_regex(texts, "[\x1c-\x1f]")
+        lists = pc.utf8_split_whitespace(pc.if_else(whole, "", texts))
+        words, starts = lists.flatten().dictionary_encode(), np.asarray(lists.offsets)
+        names, codes = words.dictionary.to_pylist(), words.indices.to_numpy().copy()
+
         if len(self.known) > self.most:
             self.known.clear()
-        # Python also splits at these four control characters, which aren't white space to the tokenizer.
-        split = [None if text and not text.isprintable() and any(c in text for c in "\x1c\x1d\x1e\x1f") else (text or "").split() for text in texts]
-        new = list({word for words in split if words for word in words}.difference(self.known))
+        new = [name for name in names if name not in self.known]
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
             self.known.update(zip(part, self._encode(part)))
-        known = self.known.__getitem__
-        return [self._encode([text])[0] if words is None else b"".join(map(known, words)) for text, words in zip(texts, split)]
+        entries = [self.known[name] for name in names]
+        # A text taken whole is an entry of its own, in the place of the one empty word it was split into.
+        odd = np.flatnonzero(whole)
+        codes[starts[odd]] = len(entries) + np.arange(len(odd))
+        entries += self._encode(texts.take(pa.array(odd)).to_pylist()) if len(odd) else []
+        entries.append(np.array([end_id], self.dtype).tobytes())
+
+        codes = np.insert(codes, starts[1:] - starts[0], len(entries) - 1)
+        sizes = np.array([len(entry) for entry in entries]) // self.dtype.itemsize
+        ids = pa.array(np.frombuffer(b"".join(entries), self.dtype))
+        table = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), ids)
+        ends = np.append(0, np.cumsum(sizes[codes]))[starts - starts[0] + np.arange(len(starts))]
+        return table.take(pa.array(codes)).flatten().to_numpy(), np.diff(ends)
 
 
 @cache
@@ -77,41 +92,43 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(definition)
-        end = np.array([end_id], encode.dtype).tobytes()
-        shard, data, name, done, ends = TaskContext.get().partitionId(), None, None, 0, [0]
-        for batch in batches:
-            if data is None:
+        shard, data, done, ends = TaskContext.get().partitionId(), None, 0, [np.zeros(1, np.int64)]
+        for batch in text_batches(batches):
+            first = data is None
+            if first:
                 name = new_file(f"{folder}/data", "bin")
                 system, path = file_system(name)
                 data = system.open_output_stream(path)
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                for ids in encode(part["text"].to_pylist()):
-                    data.write(ids + end)
-                    ends.append(ends[-1] + len(ids) // encode.dtype.itemsize + 1)
-                n = part.num_rows
-                columns = [[shard] * n, [name] * n, [encode.dtype.str] * n, range(done, done + n)]
-                types = [pa.int32(), pa.string(), pa.string(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns, types), part["doc_id"]], ["shard", "file", "dtype", "doc", "doc_id"])
-                done += n
+            ids, sizes = encode(batch["text"], end_id)
+            data.write(ids.tobytes())
+            ends.append(ends[-1][-1] + np.cumsum(sizes))
+            n = batch.num_rows
+            # A file's first document alone names it: the list is long, the files are few.
+            files = pa.array([name] + [None] * (n - 1) if first else [None] * n, pa.string())
+            columns = [pa.array(np.full(n, shard), pa.int32()), files, pa.array(np.arange(done, done + n)), batch["doc_id"]]
+            yield pa.RecordBatch.from_arrays(columns, ["shard", "file", "doc", "doc_id"])
+            done += n
         if data is not None:
             data.close()
             with system.open_output_stream(f"{path}.offsets") as out:
-                out.write(np.array(ends, "<u8").tobytes())
+                out.write(np.concatenate(ends).astype("<u8").tobytes())
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    index = saved(ordered.mapInArrow(write, INDEX), f"{folder}/index")
+    index = saved(ordered.mapInArrow(write, "shard int, file string, doc long, doc_id long"), f"{folder}/index")
     # A row per file: the window goes over these few rows alone.
-    sizes = index.groupBy("shard", "file").agg(F.count("*").alias("docs")).mapInArrow(_file_sizes, "file string, shard int, ids long")
+    files = index.groupBy("shard").agg(F.max("file").alias("file"), F.count("*").alias("docs"))
+    sizes = saved(files.mapInArrow(_file_sizes, "shard int, file string, ids long"), f"{folder}/files")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
-    return index.join(bases, "file")
+    bases = sizes.select("shard", "file", F.lit(word_encoder(definition).dtype.str).alias("dtype"), F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("base"))
+    # With a number of partitions, the few small rows of the list aren't put together into one or two tasks.
+    spread = index.drop("file").repartition(max(1, sizes.count()), "shard").sortWithinPartitions("shard", "doc")
+    return spread.join(F.broadcast(bases), "shard")
 
 
 def _file_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = [int(FlatFile(f"{name}.offsets", "<u8").read(n, n + 1)[0]) for name, n in zip(batch["file"].to_pylist(), batch["docs"].to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch["file"], batch["shard"], pa.array(ids, pa.int64())], ["file", "shard", "ids"])
+        yield pa.RecordBatch.from_arrays([batch["shard"], batch["file"], pa.array(ids, pa.int64())], ["shard", "file", "ids"])
 
 
 def read_documents(index: DataFrame, result: str, make: Callable[[np.ndarray], object], kind: pa.DataType) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextword.jobs.tables import table_path
-from nextword.llm.shared import mix, text_batches, word_codes
+from nextword.llm.shared import mix, text_batches, with_columns, word_codes
 
 FEATURES = 1 << 18
 PUNCTUATION = ".,;:!?\"'()[]{}<>*_-"
@@ -27,7 +27,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, codes, hashes = word_codes(texts, PUNCTUATION)
     text = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(starts))
     feature = (hashes % np.uint64(FEATURES)).astype(np.int64)
-    pairs = np.unique(text * FEATURES + feature[codes])
+    pairs = np.sort(text * FEATURES + feature[codes])
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs // FEATURES, pairs % FEATURES
 
 
@@ -64,8 +65,9 @@ def train_nnpu(
     Only features whose frequency among the positives differs from that in the unlabelled texts by over four
     standard errors are used; the many rare words of a corpus would let the model learn the examples by
     heart. Features are scaled by their spread, so that a rare telling word moves as fast as a frequent one.
-    Each step takes a share of either set."""
-    positive, unlabelled = _one_of_copies(positive), _one_of_copies(unlabelled)
+    Each step takes a share of either set. In the end the bias is set so that of the unlabelled texts as large a share
+    as the prior is called toxic: the risk alone ranks texts well but is shy of calling them toxic."""
+    corpus, positive, unlabelled = unlabelled, _one_of_copies(positive), _one_of_copies(unlabelled)
     rng = np.random.default_rng(seed)
     weights = np.zeros(FEATURES + 1)
     weights[-1] = np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))
@@ -102,6 +104,9 @@ def train_nnpu(
                 gradient = prior * p_gradient - u_gradient
             pace = 0.9 * pace - rate * 0.1 * scale * (gradient + decay * weights)
             weights += scale * pace
+    values = np.array([weights[row].sum() for row in corpus])
+    clean = np.quantile(values, 1 - prior, method="lower")  # texts that tie with this one are clean too
+    weights[-1] = -clean - 1e-3 * max(1.0, abs(clean))
     return weights
 
 
@@ -130,10 +135,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 12_000) -> np.n
     return train_nnpu(chosen("positive"), chosen("drawn"), toxic / known)
 
 
-def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """`docs` with `score` (0 to 1, higher: toxic is likelier). Null and empty texts get the bias alone.
-    Columns of `docs` called score are replaced."""
-    docs = docs.drop("score")
+def score_toxicity(docs: DataFrame, weights: np.ndarray, column: str = "score") -> DataFrame:
+    """`docs` with the score in `column` (0 to 1, higher: toxic is likelier), which replaces one of that name. Null and
+    empty texts get the bias alone."""
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))  # of a fixed size
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,9 +145,9 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         for batch in text_batches(batches):
             text, feature = _features(batch["text"])
             value = np.clip(_scores(w, text, feature, batch.num_rows), -700, 700)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-value)))], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-value)))], [*batch.schema.names, column])
 
-    return docs.mapInArrow(score, docs.select("*", F.lit(0.0).alias("score")).schema)
+    return with_columns(docs, score, f"`{column}` double")
 
 
 def held_out() -> F.Column:

@@ -59,6 +59,14 @@ def test_byte_pairs_equal_the_tokenizer(spark):
         assert found[doc_id].ids == ids and found[doc_id].decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_long_white_space():
+    encoder = token_counts.encoding(read("byte_bpe_multi_50k.tiktoken"))
+    for space in (" ", "\n", "\t \u3000", " \n", "\x85"):
+        text = "a" + space * 1200 + "b " + space * 1200 + "! c" + space * 500
+        assert token_counts.token_ids(encoder, text, 100) == encoder.encode_ordinary(text)
+        assert len(token_counts.token_ids(encoder, "x" + space * 1_000_000 + "y")) > 1_000_000
+
+
 @pytest.mark.parametrize("block", [1, 7, 1 << 20])
 def test_token_counts_across_blocks(spark, scratch, block):
     ranks, texts = read("byte_bpe_multi_50k.tiktoken"), [(i, t and t[:50]) for i, t in odd_texts(20)]
@@ -196,7 +204,8 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     found = toxicity.toxic_documents(spark, f"{data_dir}/sf0.1")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     rows = found.where("held_out").join(labels, "doc_id").select("predicted", "toxic").collect()
-    assert found.count() == 10_000 and sum(r.predicted == r.toxic for r in rows) / len(rows) > 0.96
+    right = {kind: np.mean([r.predicted == kind for r in rows if r.toxic == kind]) for kind in (0, 1)}
+    assert found.count() == 10_000 and right[0] > 0.97 and right[1] >= 0.9
 
 
 def test_toxicity_of_odd_texts(spark):
