@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextword.jobs.tables import grams, saved_count_table, table_path
 from nextword.plans import workspace
-from nextword.plans.model import model_from_count_table
-from nextword.plans.steps import ResumableModelBuild, build_model_job, min_count_model_job, publish_model
+from nextword.plans.steps import ResumableModelBuild, build_model_job, min_count_model_job, publish_from_counts
 
 MODEL_COLUMNS = ["pos", "w1", "w2", "w3", "prob"]
 
@@ -39,8 +38,7 @@ def min_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved count lines to the sorted next-word table."""
     out = workspace.new_run_folder(spark, "model_from_counts")
-    model = model_from_count_table(saved_count_table(spark, data_dir, out))
-    return publish_model(model, out).select(*MODEL_COLUMNS)
+    return publish_from_counts(saved_count_table(spark, data_dir, out), out).select(*MODEL_COLUMNS)
 
 
 def resume_model_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,7 +136,8 @@ UNION ALL SELECT tri.ngram, 'n2', b.cnt FROM tri JOIN b ON b.ngram = tri.w2 || '
 UNION_COMPONENTS_SQL = f"""
 SELECT * FROM ({UNIGRAM_COMPONENTS_SQL})
 UNION ALL SELECT * FROM ({BIGRAM_COMPONENTS_SQL})
-UNION ALL (WITH {SAVED_COUNTS_CTE} SELECT ngram, 'n3', cnt FROM t)
+UNION ALL (WITH {SAVED_COUNTS_CTE} SELECT ngram, 'n3', CAST(sum(cnt) AS BIGINT) FROM cl
+           WHERE order_n = 3 AND ngram <> '' AND cnt IS NOT NULL GROUP BY 1)
 """
 # Component text lines of both join steps.
 COMPONENT_LINES_SQL = f"""

@@ -54,20 +54,30 @@ def attach_corpus_total(trigrams: DataFrame, total: DataFrame) -> DataFrame:
     return trigrams.crossJoin(F.broadcast(total.select("c0")))
 
 
+def word_pair_counts(unigram_counts: DataFrame, bigram_counts: DataFrame) -> DataFrame:
+    """Every word pair with its count and that of its last word: pair, of_pair, of_word."""
+    last = bigram_counts.select(F.col("ngram").alias("pair"), F.col("cnt").alias("of_pair"), F.split_part("ngram", F.lit(" "), F.lit(2)).alias("word"))
+    return last.join(_lookup(unigram_counts, "word", "of_word"), "word").drop("word")
+
+
 def attach_lookups(
-    trigram_counts: DataFrame, unigram_counts: DataFrame, bigram_counts: DataFrame, how: str = "inner"
+    trigram_counts: DataFrame,
+    unigram_counts: DataFrame,
+    bigram_counts: DataFrame,
+    how: str = "inner",
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """ngram, w1, w2, w3 and the five count lookups n3, c1, n1, c2, n2 (no corpus total).
 
     The last word of 'w1 w2' is w2 and that of 'w2 w3' is w3. For complete trigrams the word
     counts therefore travel with the word pairs, and the much larger trigram table is
     shuffled twice, never by a single hot word. With `how="left"` a word's count has to
-    survive a missing pair, so words are looked up on their own.
+    survive a missing pair, so words are looked up on their own. `pairs` is the result of
+    `word_pair_counts` where a job has saved it; it is read twice.
     """
     tri = split_trigram(trigram_counts.select("ngram", F.col("cnt").alias("n3")))
     if how == "inner":
-        last = bigram_counts.select(F.col("ngram").alias("pair"), "cnt", F.split_part("ngram", F.lit(" "), F.lit(2)).alias("word"))
-        pairs = last.join(_lookup(unigram_counts, "word", "of_word"), "word").drop("word")
+        pairs = pairs if pairs is not None else word_pair_counts(unigram_counts, bigram_counts)
         tri = tri.join(pairs.toDF("context", "c2", "c1"), "context")
         return tri.join(pairs.toDF("suffix", "n2", "n1"), "suffix")
     tri = join_bigram_counts(tri, bigram_counts, how)
@@ -80,11 +90,12 @@ def attach_all_counts(
     bigram_counts: DataFrame,
     total: DataFrame,
     how: str = "inner",
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
     """The wide component table: ngram, w1, w2, w3, c0, c1, n1, c2, n2, n3.
 
     `how="inner"` keeps only trigrams with all five lookups present (the scoring input);
     `how="left"` keeps every trigram with NULLs where a count is missing.
     """
-    tri = attach_corpus_total(attach_lookups(trigram_counts, unigram_counts, bigram_counts, how), total)
+    tri = attach_corpus_total(attach_lookups(trigram_counts, unigram_counts, bigram_counts, how, pairs), total)
     return tri.select("ngram", "w1", "w2", "w3", "c0", "c1", "n1", "c2", "n2", "n3")

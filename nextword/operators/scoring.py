@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextword.functions.scoring import interpolation_weight, probability
 
 
-
 def model_order() -> list:
     """w1, w2 ascending, prob descending, w3 ascending."""
     return [F.col("w1").asc(), F.col("w2").asc(), F.col("prob").desc(), F.col("w3").asc()]
@@ -51,10 +50,31 @@ def number_rows(ordered: DataFrame, pos: str = "pos") -> DataFrame:
     the per-partition sizes form a table with one row per partition, the only data that
     is broadcast. No single task sees all rows.
     """
-    fixed = ordered.checkpoint(eager=True)
-    tagged = fixed.withColumn("_part", F.spark_partition_id()).withColumn(
+    return _positions(_with_places(ordered.checkpoint(eager=True)), pos)
+
+
+def save_numbered(ordered: DataFrame, path: str) -> DataFrame:
+    """Write ordered rows to a new Parquet folder and return them as `read_numbered` does.
+
+    The saved rows hold their place (`_part`, `_idx`) in the order. Their positions follow from these, so the table
+    is written once.
+    """
+    _with_places(ordered).write.mode("errorifexists").parquet(path)
+    return read_numbered(ordered.sparkSession, path)
+
+
+def read_numbered(spark: SparkSession, path: str, pos: str = "pos") -> DataFrame:
+    """A table saved by `save_numbered`, with the 1-based position of every row."""
+    return _positions(spark.read.parquet(path), pos)
+
+
+def _with_places(ordered: DataFrame) -> DataFrame:
+    return ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     )
+
+
+def _positions(tagged: DataFrame, pos: str) -> DataFrame:
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -63,7 +83,7 @@ def number_rows(ordered: DataFrame, pos: str = "pos") -> DataFrame:
         ).alias("_offset"),
     )
     numbered = tagged.join(F.broadcast(offsets), "_part")
-    cols = [c for c in fixed.columns]
+    cols = [c for c in tagged.columns if c not in ("_part", "_idx")]
     return numbered.select((F.col("_offset") + F.col("_idx") + 1).cast("bigint").alias(pos), *cols)
 
 

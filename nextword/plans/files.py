@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from nextword.functions.text import strict_long, tab_fields
 from nextword.plans import workspace
-from nextword.plans.model import model_from_count_table
-from nextword.plans.steps import build_model_job, publish_model
+from nextword.plans.steps import build_model_job, publish_from_counts
 from nextword.sources.corpus import read_ngram_sequencefile
 from nextword.sources.counts import save_summed_counts
 from nextword.sources.lines import read_lines
@@ -47,4 +46,4 @@ def model_from_count_folders(spark: SparkSession, folders: list[str], out_dir: s
     _refuse_existing(spark, out_dir)
     lines = [read_lines(spark, path).select(F.lit(n).alias("order_n"), "line") for n, path in enumerate(folders, 1)]
     counts = save_summed_counts(reduce(DataFrame.union, lines), f"{out_dir}/summed_counts")
-    return publish_model(model_from_count_table(counts), out_dir)
+    return publish_from_counts(counts, out_dir)

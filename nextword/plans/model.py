@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nextword.operators.components import drop_incomplete
 from nextword.operators.counting import corpus_total, count_ngrams
 from nextword.operators.filtering import filter_valid_ngrams, project_occurrences
-from nextword.operators.joins import attach_all_counts
+from nextword.operators.joins import attach_all_counts, word_pair_counts
 from nextword.operators.scoring import collapse_ties, trigram_probability
 from nextword.schemas import HEBREW_LETTERS
 from nextword.sources.counts import counts_of_order, scoring_counts, summed_counts, total_of
@@ -40,9 +40,17 @@ def score_counts(
     trigram_counts: DataFrame,
     total: DataFrame,
     collapse: bool = True,
+    pairs_path: str | None = None,
 ) -> DataFrame:
-    """Steps 4 to 6 (and the tie rule of step 7): scored complete trigrams, unsorted."""
-    wide = attach_all_counts(trigram_counts, unigram_counts, bigram_counts, total, how="inner")
+    """Steps 4 to 6 (and the tie rule of step 7): scored complete trigrams, unsorted.
+
+    With `pairs_path` the word pairs and their counts are put together once and saved there.
+    """
+    pairs = word_pair_counts(unigram_counts, bigram_counts)
+    if pairs_path is not None:
+        pairs.write.mode("errorifexists").parquet(pairs_path)
+        pairs = pairs.sparkSession.read.parquet(pairs_path)
+    wide = attach_all_counts(trigram_counts, unigram_counts, bigram_counts, total, how="inner", pairs=pairs)
     model = trigram_probability(drop_incomplete(wide))
     return collapse_ties(model) if collapse else model
 
@@ -65,7 +73,7 @@ def build_model(
 
 
 def model_from_count_table(
-    counts: DataFrame, collapse: bool = True, context: tuple[str, str] | None = None
+    counts: DataFrame, collapse: bool = True, context: tuple[str, str] | None = None, pairs_path: str | None = None
 ) -> DataFrame:
     """Summed counts (order_n, ngram, cnt), total on the sentinel key -> scored trigrams, unsorted.
 
@@ -78,7 +86,7 @@ def model_from_count_table(
     trigrams = counts_of_order(usable, 3)
     if context is not None:
         trigrams = trigrams.where(F.col("ngram").startswith(f"{context[0]} {context[1]} "))
-    return score_counts(counts_of_order(usable, 1), counts_of_order(usable, 2), trigrams, total, collapse)
+    return score_counts(counts_of_order(usable, 1), counts_of_order(usable, 2), trigrams, total, collapse, pairs_path)
 
 
 def model_from_counts(count_lines: DataFrame, collapse: bool = True) -> DataFrame:

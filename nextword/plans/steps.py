@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from nextword.operators.components import drop_incomplete
 from nextword.operators.counting import corpus_total
 from nextword.operators.joins import join_bigram_counts, join_unigram_counts, split_trigram
-from nextword.operators.scoring import collapse_ties, number_rows, sort_model, trigram_probability
+from nextword.operators.scoring import collapse_ties, number_rows, save_numbered, sort_model, trigram_probability
 from nextword.plans import workspace
-from nextword.plans.model import corpus_counts, score_counts
+from nextword.plans.model import corpus_counts, model_from_count_table, score_counts
 from nextword.schemas import HEBREW_LETTERS
 from nextword.sources.counts import write_counts_tsv
 from nextword.sources.model import write_model_tsv
@@ -41,6 +41,7 @@ def count_step(
     min_len: int = 2,
     on_malformed: str = "drop",
     text: bool = True,
+    c0_mode: str = "records",
 ) -> DataFrame:
     """Steps 1 to 3: count one corpus order into `out_dir/counts` (Parquet) and `out_dir/text`.
 
@@ -50,22 +51,26 @@ def count_step(
     counts = save(corpus_counts(records, n, letter, min_len, on_malformed), f"{out_dir}/counts")
     total = None
     if n == 1:
-        total = save(corpus_total(counts, "records"), f"{out_dir}/total")
+        total = save(corpus_total(counts, c0_mode), f"{out_dir}/total")
     if text:
         write_counts_tsv(counts, f"{out_dir}/text", total)
     return counts
 
 
 def publish_model(model: DataFrame, out_dir: str, text: bool = True) -> DataFrame:
-    """Order, number and save a model: `out_dir/model` (Parquet with pos) and `out_dir/model_text`.
+    """Order, number and save a model: `out_dir/model` (for `read_numbered`) and `out_dir/model_text`.
 
     The text part files, read in name order, give the lines in model order.
     """
-    numbered = number_rows(sort_model(model))
-    numbered.write.mode("errorifexists").parquet(f"{out_dir}/model")
+    numbered = save_numbered(sort_model(model), f"{out_dir}/model")
     if text:
         write_model_tsv(numbered, f"{out_dir}/model_text")
-    return model.sparkSession.read.parquet(f"{out_dir}/model")
+    return numbered
+
+
+def publish_from_counts(counts: DataFrame, out_dir: str, collapse: bool = True) -> DataFrame:
+    """Score a summed count table and publish the model under `out_dir`."""
+    return publish_model(model_from_count_table(counts, collapse, pairs_path=f"{out_dir}/pairs"), out_dir)
 
 
 def build_model_job(
@@ -84,11 +89,11 @@ def build_model_job(
 
     `count_text=False` keeps the counts in Parquet only (no count text lines).
     """
-    uni = count_step(gram1, 1, f"{out_dir}/1gram", letter, min_len, on_malformed, count_text)
+    uni = count_step(gram1, 1, f"{out_dir}/1gram", letter, min_len, on_malformed, count_text, c0_mode)
     bi = count_step(gram2, 2, f"{out_dir}/2gram", letter, min_len, on_malformed, count_text)
     tri = count_step(gram3, 3, f"{out_dir}/3gram", letter, min_len, on_malformed, count_text)
     total = corpus_total(uni, c0_mode)
-    return publish_model(score_counts(uni, bi, tri, total, collapse), out_dir)
+    return publish_model(score_counts(uni, bi, tri, total, collapse, f"{out_dir}/pairs"), out_dir)
 
 
 def min_count_model_job(
@@ -101,7 +106,7 @@ def min_count_model_job(
     """
     uni, bi, tri = (count_step(g, n, f"{out_dir}/{n}gram", text=False) for n, g in enumerate((gram1, gram2, gram3), 1))
     least = F.lit(tri.agg(F.percentile_approx("cnt", quantile, accuracy)).first()[0]).cast("bigint")
-    model = score_counts(uni, bi, tri.where(F.col("cnt") >= least), corpus_total(uni))
+    model = score_counts(uni, bi, tri.where(F.col("cnt") >= least), corpus_total(uni), pairs_path=f"{out_dir}/pairs")
     return publish_model(model, out_dir).withColumn("min_count", least)
 
 

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextword.operators.scoring import read_numbered
 from nextword.plans import workspace
 from nextword.plans.delivery import (
     count_delivery,
@@ -24,8 +25,7 @@ from nextword.plans.delivery import (
     merge_counts,
     quarantine_lines,
 )
-from nextword.plans.model import model_from_count_table
-from nextword.plans.steps import publish_model
+from nextword.plans.steps import publish_from_counts
 from nextword.sources.counts import count_lines_text
 
 
@@ -71,7 +71,7 @@ class CountStore(_Store):
     """Saved n-gram counts (order_n, ngram, cnt; total on the sentinel key) and their model.
 
     Layout: `counts/<id>/table` (Parquet) and `counts/<id>/text/order=<n>` (count lines,
-    the total in order 1); `model/<id>/` as written by `publish_model`.
+    the total in order 1); `model/<id>/` as written by `publish_from_counts`.
     """
 
     def init(self, counts: DataFrame) -> dict:
@@ -127,11 +127,11 @@ class CountStore(_Store):
                 raise RuntimeError(f"{self.root} holds no counts yet")
             if state.get("model") is None:
                 folder = self._new_folder("model")
-                publish_model(model_from_count_table(self._saved_counts(state), collapse), folder)
+                publish_from_counts(self._saved_counts(state), folder, collapse)
                 state = dict(state, model=folder)
                 if not self._commit(number, state):
                     continue  # the counts have changed meanwhile
-            return self.spark.read.parquet(f"{state['model']}/model")
+            return read_numbered(self.spark, f"{state['model']}/model")
 
 
 class IngestStore(_Store):

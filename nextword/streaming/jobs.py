@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nextword.operators.scoring import read_numbered
 from nextword.plans.delivery import count_delivery, counting_lines, ingest_lines, line_reason, quarantine_lines
 from nextword.plans import workspace
-from nextword.plans.model import model_from_count_table
-from nextword.plans.steps import publish_model
+from nextword.plans.steps import publish_from_counts
 from nextword.schemas import CORPUS_LINE_SCHEMA, SENTINEL
 from nextword.streaming.tables import read_appended, read_latest, write_batch
 
@@ -149,7 +149,7 @@ def start_model_updates(
         delivery = read_latest(spark, f"{out_dir}/updates", ["order_n", "ngram"], COUNT_SCHEMA)
         merged = merged_with(spark.read.parquet(base_counts), delivery)
         folder = f"{out_dir}/model/batch-{batch_id}-{uuid.uuid4().hex}"
-        publish_model(model_from_count_table(merged), folder)
+        publish_from_counts(merged, folder)
         workspace.next_commit(spark, f"{out_dir}/_log", {"batch_id": batch_id, "model": folder})
 
     writer = counts.writeStream.outputMode("update").foreachBatch(each_batch)
@@ -161,7 +161,7 @@ def read_published_model(spark: SparkSession, out_dir: str) -> DataFrame:
     latest = workspace.latest_commit(spark, f"{out_dir}/_log")
     if latest is None:
         raise RuntimeError(f"no model has been published under {out_dir}")
-    return spark.read.parquet(f"{latest['model']}/model").select("pos", "w1", "w2", "w3", "prob")
+    return read_numbered(spark, f"{latest['model']}/model").select("pos", "w1", "w2", "w3", "prob")
 
 
 # -- landing windows ------------------------------------------------------------------------

@@ -4,6 +4,7 @@ import pytest
 
 from golden import EXPECTED, A, B, C, frames
 from nextword.__main__ import main
+from nextword.operators.scoring import read_numbered
 from nextword.plans.steps import min_count_model_job
 from nextword.sources.corpus import write_ngram_sequencefile
 
@@ -12,7 +13,7 @@ ROWS = [(i + 1, *row[:3], pytest.approx(row[3])) for i, row in enumerate([EXPECT
 
 
 def _rows(spark, folder):
-    found = spark.read.parquet(f"{folder}/model").select("pos", "w1", "w2", "w3", "prob")
+    found = read_numbered(spark, f"{folder}/model").select("pos", "w1", "w2", "w3", "prob")
     return [tuple(r) for r in found.orderBy("pos").collect()]
 
 
