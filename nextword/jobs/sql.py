@@ -539,3 +539,20 @@ SELECT w1, w2, arg_max(completion, len(seen)) AS completion FROM grow GROUP BY w
 
 ORACLES["suggest_next_words"] = SUGGESTED_NEXT_WORDS_SQL
 ORACLES["phrase_completions"] = PHRASE_COMPLETIONS_SQL
+
+# Interpolated Kneser-Ney probabilities and back-off weights of the saved trigrams, discount 0.75.
+KNESER_NEY_TABLE_SQL = f"""
+WITH {SAVED_COUNTS_CTE},
+r3 AS (SELECT split_part(ngram, ' ', 1) AS w1, split_part(ngram, ' ', 2) AS w2, split_part(ngram, ' ', 3) AS w3, cnt AS v
+       FROM t WHERE cnt >= 1),
+r2 AS (SELECT w2, w3, count(DISTINCT w1) AS v FROM r3 GROUP BY ALL),
+r1 AS (SELECT w3, count(DISTINCT w2) AS v FROM r2 GROUP BY ALL),
+p1 AS (SELECT w3, v / sum(v) OVER () AS p FROM r1),
+p2 AS (SELECT r2.w2, w3, (r2.v - 0.75) / s + 0.75 * k / s * p AS p, 0.75 * k / s AS b
+       FROM r2 JOIN (SELECT w2, sum(v) AS s, count(*) AS k FROM r2 GROUP BY 1) USING (w2) JOIN p1 USING (w3))
+SELECT '' AS context, w3 AS word, p AS prob, CAST(NULL AS DOUBLE) AS backoff FROM p1
+UNION ALL SELECT w2, w3, p, b FROM p2
+UNION ALL SELECT r3.w1 || ' ' || r3.w2, r3.w3, (r3.v - 0.75) / s + 0.75 * k / s * p2.p, 0.75 * k / s
+FROM r3 JOIN (SELECT w1, w2, sum(v) AS s, count(*) AS k FROM r3 GROUP BY 1, 2) USING (w1, w2) JOIN p2 ON p2.w2 = r3.w2 AND p2.w3 = r3.w3
+"""
+ORACLES["kneser_ney_model"] = KNESER_NEY_TABLE_SQL

@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from nextword.plans.backoff import kneser_ney_model
+from nextword.plans.usage import best_cuts, usage_change_points
 from nextword.plans.vocabulary import spelling_variants
 
 
@@ -50,3 +52,33 @@ def test_spelling_variants_equal_brute_force(spark):
                 expected.add((first, second, counts[first], counts[second]))
     found = [tuple(r) for r in spelling_variants(spark.createDataFrame(list(counts.items()), "ngram string, cnt long")).collect()]
     assert len(found) == len(expected) and set(found) == expected
+
+
+def tried_cuts(series, least, price):
+    """Every way to cut, the best by cost, number of cuts and their places."""
+    def costs(start, cuts):
+        tail = sum((x - sum(series[start:]) / len(series[start:])) ** 2 for x in series[start:])
+        yield tail, cuts
+        for cut in range(start + least, len(series) - least + 1):
+            part = series[start:cut]
+            here = sum((x - sum(part) / len(part)) ** 2 for x in part)
+            yield from ((here + cost, found) for cost, found in costs(cut, (*cuts, cut)))
+
+    whole = next(costs(0, ()))[0]
+    return list(min((round((cost / whole if whole else 0) + price * len(cuts), 8), len(cuts), cuts) for cost, cuts in costs(0, ()))[2])
+
+
+def test_cuts_equal_trying_all():
+    rng = random.Random(2)
+    for _ in range(150):
+        series = [rng.choice([0, 0, 1, 5]) + level for level in rng.choices([0, 3, 8], k=4) for _ in range(rng.randint(1, 5))]
+        assert best_cuts(np.array(series, float), 3) == tried_cuts(series, 3, 0.1)
+
+
+def test_a_word_that_comes_into_use(spark):
+    rows = [("אב", year, 10) for year in range(1900, 1940)] + [("גד", year, 30 if year >= 1917 else 1) for year in range(1900, 1940)]
+    rows += [("אב", None, 99), ("גד ", 1920, 0), ("xy", 1901, 5), ("הו", 1905, -1)]
+    found = usage_change_points(spark.createDataFrame(rows, "ngram string, year int, occurrences long")).collect()
+    assert sorted(tuple(r) for r in found) == [
+        ("אב", 1917, pytest.approx(10 / 11), pytest.approx(0.25)), ("גד", 1917, pytest.approx(1 / 11), pytest.approx(0.75))
+    ]
