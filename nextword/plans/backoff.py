@@ -48,3 +48,32 @@ def kneser_ney_model(trigram_counts: DataFrame, out_dir: str, discount: float =
         three.select(F.concat_ws(" ", "w1", "w2").alias("context"), "word", "prob", "backoff"),
     ]
     return save(reduce(DataFrame.union, parts).orderBy("context", F.desc("prob"), "word"), "model").select(*COLUMNS)
+
+
+def pruned_model(model: DataFrame, out_dir: str, least_cost: float = 10.0, discount: float = 0.75) -> DataFrame:
+    """The table of `kneser_ney_model` without the two-word contexts' rows that hardly matter, saved under `out_dir`.
+
+    A row's cost is what its removal alone does to the predictions: the relative entropy, in bits, of the context's
+    distribution before it from the one after, times the context's summed count. Rows below `least_cost` go. Their words
+    are scored by backing off then, and the contexts' `backoff` grows so that probabilities sum to 1 again. A context
+    that lost all rows predicts as its second word does. `discount` is the one that `model` was made with.
+    """
+    read = lambda name: model.sparkSession.read.parquet(f"{out_dir}/{name}")
+    second = F.split_part("context", F.lit(" "), F.lit(2))
+    shorter = model.where("context <> '' AND NOT contains(context, ' ')").select(F.col("context").alias("w2"), "word", F.col("prob").alias("q"))
+    rows = model.where("contains(context, ' ')").withColumn("w2", second).join(shorter, ["w2", "word"]).select(*COLUMNS, "q")
+    rows.write.mode("errorifexists").parquet(f"{out_dir}/rows")
+    # free: how likely the words without a row are in the shorter context. The context gives them backoff * free.
+    contexts = read("rows").groupBy("context").agg(F.count("*").alias("k"), F.greatest(1 - F.sum("q"), F.lit(0.0)).alias("free"))
+    free, backoff, prob, q = (F.col(c) for c in ("free", "backoff", "prob", "q"))
+    after = (backoff * free + prob) / (free + q)
+    entropy = prob * F.log2(prob / (after * q)) + backoff * free * F.log2(backoff / after)
+    costs = read("rows").join(contexts, "context").withColumn("cost", discount * F.col("k") / backoff * entropy)
+    costs.write.mode("errorifexists").parquet(f"{out_dir}/costs")
+    low = F.col("cost") < least_cost
+    lost = read("costs").where(low).groupBy("context").agg(F.sum("prob").alias("lost"), F.sum("q").alias("lost_q"))
+    kept = read("costs").where(~low).join(lost, "context", "left")
+    kept = kept.withColumn("backoff", F.when(F.col("lost").isNull(), backoff).otherwise((backoff * free + F.col("lost")) / (free + F.col("lost_q"))))
+    table = model.where("NOT contains(context, ' ')").select(*COLUMNS).union(kept.select(*COLUMNS))
+    table.orderBy("context", F.desc("prob"), "word").write.mode("errorifexists").parquet(f"{out_dir}/model")
+    return read("model")

@@ -1,14 +1,15 @@
 """Smoothed probabilities and comparisons of words against plain restatements. All words are made up for the tests."""
 
+import math
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from nextword.plans.backoff import kneser_ney_model
+from nextword.plans.backoff import kneser_ney_model, pruned_model
 from nextword.plans.usage import best_cuts, usage_change_points
-from nextword.plans.vocabulary import spelling_variants
+from nextword.plans.vocabulary import misprint_corrections, spelling_variants
 
 
 def test_probabilities_of_every_context_sum_to_one(spark, scratch):
@@ -33,6 +34,45 @@ def test_probabilities_of_every_context_sum_to_one(spark, scratch):
     assert prob["", "b"] == pytest.approx(sum(w == "b" for _, w in behind) / len(behind))
 
 
+def predictions(prob, backoff, words, context):
+    """Every word's probability in a context, by backing off where it has no row."""
+    if context not in {c for c, _ in prob}:
+        return predictions(prob, backoff, words, context.split()[1])
+    if context == "":
+        return {w: prob[context, w] for w in words}
+    shorter = predictions(prob, backoff, words, " ".join(context.split()[1:]))
+    return {w: prob.get((context, w), backoff[context] * shorter[w]) for w in words}
+
+
+def test_pruned_rows_cost_little_by_full_recalculation(spark, scratch):
+    rng = random.Random(8)
+    counts = Counter(" ".join(rng.choices("abcde", [9, 5, 3, 2, 1], k=3)) for _ in range(400))
+    counts.update({f"a e {w}": 3 for w in "abcde"})  # a context that has seen every word
+    full = kneser_ney_model(spark.createDataFrame(list(counts.items()), "ngram string, cnt long"), f"{scratch}/full")
+    prob = {(r.context, r.word): r.prob for r in full.collect()}
+    backoff = {r.context: r.backoff for r in full.collect()}
+    words = {w for c, w in prob if c == ""}
+    kept = set()
+    for context, word in prob:
+        if " " not in context:
+            kept.add((context, word))
+            continue
+        before, shorter = predictions(prob, backoff, words, context), predictions(prob, backoff, words, context.split()[1])
+        rows = {w for c, w in prob if c == context} - {word}
+        weight = (1 - sum(before[w] for w in rows)) / (1 - sum(shorter[w] for w in rows))
+        after = {w: before[w] if w in rows else weight * shorter[w] for w in words}
+        size = sum(n for g, n in counts.items() if g.startswith(context + " "))
+        if size * sum(before[w] * math.log2(before[w] / after[w]) for w in words) >= 1:
+            kept.add((context, word))
+    pruned = pruned_model(full, f"{scratch}/pruned", least_cost=1).collect()
+    assert {(r.context, r.word) for r in pruned} == kept and len(pruned) == len(kept) < len(prob)
+    assert all(r.prob == prob[r.context, r.word] for r in pruned)
+    left, weights = {(r.context, r.word): r.prob for r in pruned}, {r.context: r.backoff for r in pruned}
+    assert any(" " in c and weights[c] != backoff[c] for c in weights)
+    for context in backoff:
+        assert sum(predictions(left, weights, words, context).values()) == pytest.approx(1)
+
+
 def one_edit(a, b):
     a, b = sorted((a, b), key=len)
     if len(a) == len(b):
@@ -54,6 +94,24 @@ def test_spelling_variants_equal_brute_force(spark):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_misprints_equal_brute_force(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("אבם", k=rng.randint(2, 4)))
+    counts = {f"{word()} {rng.choice(['אב', 'אבם'])} {rng.choice(['גד', 'גדד', 'גה'])}": rng.choice([0, 1, 2, 9, 10, 20, 90, 100]) for _ in range(400)}
+    counts |= {"אב אב " + "ד" * 200: 3, "אב אב " + "ד" * 201: 30, "אב אב " + "ד" * 202: 2**62}
+    expected = set()
+    for a, n in counts.items():
+        near = []
+        for b, m in counts.items():
+            different = [(x, y) for x, y in zip(a.split(), b.split()) if x != y]
+            if n and m >= 10 * n and len(different) == 1 and one_edit(*different[0]):
+                near.append((-m, b))
+        if near:
+            expected.add((a, n, min(near)[1], -min(near)[0]))
+    found = [tuple(r) for r in misprint_corrections(spark.createDataFrame(list(counts.items()), "ngram string, cnt long")).collect()]
+    assert len(found) == len(expected) > 50 and set(found) == expected
+
+
 def tried_cuts(series, least, price):
     """Every way to cut, the best by cost, number of cuts and their places."""
     def costs(start, cuts):
