@@ -39,3 +39,8 @@ def test_weights_are_the_best_and_shares_are_right(spark, scratch):
         mean = lambda a: sum(n * math.log(max(a[0] * x + a[1] * y + a[2] * z, 1e-300)) for n, x, y, z in held) / sum(h[0] for h in held)
         assert min(weights) >= 0 and sum(weights) == pytest.approx(1)
         assert mean(weights) >= max(mean((i / 50, j / 50, (50 - i - j) / 50)) for i in range(51) for j in range(51 - i)) - 1e-5
+
+
+def test_corpora_without_records(spark, scratch):
+    empty = spark.createDataFrame([], "ngram string, year int, occurrences long")
+    assert fitted_interpolation(empty, empty, empty, scratch).isEmpty()

@@ -73,6 +73,12 @@ def test_pruned_rows_cost_little_by_full_recalculation(spark, scratch):
         assert sum(predictions(left, weights, words, context).values()) == pytest.approx(1)
 
 
+def test_tables_without_trigrams(spark, scratch):
+    empty = spark.createDataFrame([], "ngram string, cnt long")
+    assert pruned_model(kneser_ney_model(empty, f"{scratch}/full"), f"{scratch}/pruned").isEmpty()
+    assert misprint_corrections(empty).isEmpty()
+
+
 def one_edit(a, b):
     a, b = sorted((a, b), key=len)
     if len(a) == len(b):
