@@ -100,6 +100,14 @@ def test_spelling_variants_equal_brute_force(spark):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_lists_of_spelling_variants_are_not_broadcast(spark, scratch):
+    """A few bytes of words make lists of any size, which must not pass through one process."""
+    spark.createDataFrame([("אב", 1), ("אבג", 2), ("ם" * 300, 3)], "ngram string, cnt long").write.parquet(f"{scratch}/words")
+    found = spelling_variants(spark.read.parquet(f"{scratch}/words"))
+    assert len(found.collect()) == 1
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
+
+
 def test_misprints_equal_brute_force(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("אבם", k=rng.randint(2, 4)))
