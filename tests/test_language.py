@@ -9,7 +9,7 @@ import pytest
 
 from nextword.plans.backoff import kneser_ney_model, pruned_model
 from nextword.plans.usage import best_cuts, usage_change_points
-from nextword.plans.vocabulary import misprint_corrections, spelling_variants
+from nextword.plans.vocabulary import comparable_words, misprint_corrections, spelling_variants
 
 
 def test_probabilities_of_every_context_sum_to_one(spark, scratch):
@@ -108,6 +108,12 @@ def test_lists_of_spelling_variants_are_not_broadcast(spark, scratch):
     assert "Broadcast" not in found._jdf.queryExecution().toString()
 
 
+def test_only_words_with_a_far_count_beside_them_are_compared(spark):
+    rows = [("אב גד הו", 1), ("אב גד זח", 10), ("אב גד טי", 5), ("כל גד טי", 9), ("כל מנ סע", 100)]
+    found = comparable_words(spark.createDataFrame(rows, "ngram string, cnt long"), 10)
+    assert sorted(map(tuple, found.collect())) == [("אב גד הו", 1, 2), ("אב גד זח", 10, 2)]
+
+
 def test_misprints_equal_brute_force(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("אבם", k=rng.randint(2, 4)))
