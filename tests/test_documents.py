@@ -1,7 +1,11 @@
-"""N-gram records from prose. The texts are made up for the tests."""
+"""N-gram records from prose, and what a model build from them leaves behind. The texts are made up for the tests."""
 
+import os
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from nextword.plans import workspace
 from nextword.sources.documents import records_from_documents
 
 
@@ -23,3 +27,12 @@ def test_ngrams_are_not_grouped_by_document(spark):
     """All n-grams of a part's documents at once would not fit in memory."""
     plan = records_from_documents(spark.createDataFrame([(1, "ab cd")], "doc_id long, text string"))._jdf.queryExecution().optimizedPlan().toString()
     assert all("ngram" not in line for line in plan.splitlines() if "Aggregate" in line and "doc_id" in line)
+
+
+def test_shuffle_files_are_removed_after_a_save(spark, scratch):
+    files = lambda: {f for top in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString() for _, _, names in os.walk(top) for f in names if f.startswith("shuffle_")}
+    before = files()
+    with workspace.brief_shuffles(spark):
+        spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count().write.parquet(f"{scratch}/counts")
+    assert not files() - before
+    assert spark.read.parquet(f"{scratch}/counts").count() == 7
