@@ -41,8 +41,8 @@ def write_ngram_sequencefile(lines: DataFrame, path: str, key: str = "rec_id", v
 
     The rows go from the DataFrame to Hadoop's writer inside the JVM tasks: the typed
     Dataset of (Long, String) pairs is handed to Spark's SequenceFile writer with its
-    Long and String Writable factories, so nothing passes through Python. The folder
-    must not exist.
+    Long and String Writable factories, so nothing passes through Python. Blocks of records are
+    compressed, which every reader of SequenceFiles undoes. The folder must not exist.
     """
     spark = lines.sparkSession
     jvm = spark.sparkContext._jvm
@@ -58,7 +58,8 @@ def write_ngram_sequencefile(lines: DataFrame, path: str, key: str = "rec_id", v
         factories.longWritableFactory(),
         factories.stringWritableFactory(),
     )
-    functions.saveAsSequenceFile(path, getattr(getattr(jvm.scala, "None$"), "MODULE$"))
+    codec = jvm.java.lang.Class.forName("org.apache.hadoop.io.compress.DefaultCodec")
+    functions.saveAsSequenceFile(path, jvm.scala.Option.apply(codec))
 
 
 def parse_ngram_records(lines: DataFrame) -> DataFrame:

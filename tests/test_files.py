@@ -1,12 +1,14 @@
 """One small corpus gives one model, whether it comes as a table, as SequenceFiles or as saved count lines."""
 
+from pathlib import Path
+
 import pytest
 
 from golden import EXPECTED, A, B, C, frames
 from nextword.__main__ import main
 from nextword.operators.scoring import read_numbered
 from nextword.plans.steps import min_count_model_job
-from nextword.sources.corpus import write_ngram_sequencefile
+from nextword.sources.corpus import read_ngram_sequencefile, write_ngram_sequencefile
 
 # Of two next words with one score, the smaller stays.
 ROWS = [(i + 1, *row[:3], pytest.approx(row[3])) for i, row in enumerate([EXPECTED[0], EXPECTED[1], EXPECTED[3]])]
@@ -39,3 +41,10 @@ def test_rare_trigrams_are_left_out(spark, scratch):
     assert [(r.pos, r.w1, r.w2, r.w3, r.prob, r.min_count) for r in found] == [(1, A, B, C, pytest.approx(EXPECTED[1][3]), 3)]
     empty = [frame.where("false") for frame in frames(spark)]
     assert min_count_model_job(*empty, f"{scratch}/none").collect() == []
+
+
+def test_sequencefiles_are_compressed(spark, scratch):
+    lines = spark.range(5000).selectExpr("id AS rec_id", f"'{A}\t1990\t4\t1\t1' AS line")
+    write_ngram_sequencefile(lines, f"{scratch}/corpus")
+    assert sum(f.stat().st_size for f in Path(f"{scratch}/corpus").glob("part-*")) < 5000 * 10
+    assert read_ngram_sequencefile(spark, f"{scratch}/corpus").distinct().count() == 1
