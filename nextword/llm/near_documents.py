@@ -8,8 +8,8 @@ agree in a whole band of registers are candidates, and candidates are verified o
 A group of n near copies would make n squared candidates. Therefore each document is first verified against one other alone,
 the most typical of all it shares a band with. Most groups become one class by that. Where a band still holds several
 classes, each is verified once more against the most typical document that has one of its rarest shingles. Of the classes
-left, a document of each is verified if the two share one of their rarest shingles: similar documents always do, copies
-that were each edited elsewhere seldom do.
+left, all documents are verified that share one of their rarest shingles with a document of another class: similar ones
+always do, copies that were each edited elsewhere seldom do.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ BANDS, ROWS = 25, 5  # at a similarity of 0.8, one pair in 20,000 agrees in no b
 SHINGLE_BITS = 44
 CELLS = 1 << 20  # shingle frequencies are counted in so many cells, whatever the number of documents
 BITS = ("b0", "b1", "b2", "b3")  # 64 bits each
+BLOCK = 1000  # documents of a common shingle that one task pairs with the others
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,8 +171,8 @@ def may_be_similar(a: F.Column, b: F.Column, threshold: float) -> F.Column:
     return differ <= a["weight"] + b["weight"] - threshold / (1 + threshold) * roots * roots + 1e-6
 
 
-def led_classes(spoken: DataFrame, sets: DataFrame, folder: str, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Links between classes and the leading one at a rare shingle, and `spoken(shingle, class, any, early)` with the merged classes.
+def led_classes(spoken: DataFrame, sets: DataFrame, folder: str, threshold: float) -> DataFrame:
+    """Links between classes and the leading one at a rare shingle, from `spoken(shingle, class, any)`.
 
     At each shingle the document leads whose listed shingles most classes have. A class is compared with one leader alone,
     so that comparisons stay in proportion to the classes."""
@@ -182,14 +183,22 @@ def led_classes(spoken: DataFrame, sets: DataFrame, folder: str, threshold: floa
     leader = F.struct("known", (-F.col("id")).alias("order"), F.col("any").alias("doc"), F.col("class").alias("into"))
     leaders = several.groupBy("shingle").agg(F.max(leader).alias("lead"))
     led = several.join(leaders, "shingle").where((F.col("class") != F.col("lead.into")) & may_be_similar(F.col("any"), F.col("lead.doc"), threshold))
-    best = led.groupBy("class").agg(F.max(F.struct("lead.known", "lead.order", "id", "lead.doc", "lead.into")).alias("best"))
-    best = saved(best.select("class", "best.into", F.col("best.doc.id").alias("a"), F.col("best.id").alias("b")), f"{folder}/best")
-    links = saved(verified(best.select("a", "b"), sets, threshold), f"{folder}/links")
-    merged = best.join(links, ["a", "b"]).select("class", "into")
-    above = merged.select(F.col("class").alias("into"), F.col("into").alias("above"))
-    merged = merged.join(above, "into", "left").select("class", F.coalesce("above", "into").alias("into"))
-    spoken = spoken.join(merged, "class", "left").select("shingle", F.coalesce("into", "class").alias("class"), "any", "early")
-    return links, saved(spoken, f"{folder}/spoken")
+    best = led.groupBy("class").agg(F.max(F.struct("lead.known", "lead.order", "id", "lead.doc")).alias("best"))
+    return saved(verified(best.select(F.col("best.doc.id").alias("a"), F.col("best.id").alias("b")), sets, threshold), f"{folder}/links")
+
+
+def pairs_between_classes(rare: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) of documents in different classes that can be similar, from `rare(shingle, class, doc, early)`.
+
+    A shingle that many documents have is dealt out in blocks, each of which meets all of these documents."""
+    held = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
+    held = held.where("low <> high").select("shingle", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    rare = rare.join(held, "shingle")
+    x = rare.where("early").withColumn("block", F.pmod(F.xxhash64("doc.id"), "blocks")).alias("x")
+    y = rare.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("y")
+    same = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.block") == F.col("y.block"))
+    near = (F.col("x.class") != F.col("y.class")) & may_be_similar(F.col("x.doc"), F.col("y.doc"), threshold)
+    return x.join(y, same & near).select(F.least("x.doc.id", "y.doc.id").alias("a"), F.greatest("x.doc.id", "y.doc.id").alias("b")).distinct()
 
 
 def near_duplicate_documents(docs: DataFrame, folder: str, threshold: float = 0.8) -> DataFrame:
@@ -199,8 +208,8 @@ def near_duplicate_documents(docs: DataFrame, folder: str, threshold: float = 0.
     is kept. Equal texts are always of one class, empty and null ones too. Ids are taken to be unique: a repeated one has
     the first of its texts' classes. Rows without an id are their own class and kept.
 
-    Two links can be missed: of those at the threshold one in 20,000, where no band agrees; and one between a document and
-    a class that it is not similar enough to at its most typical document, nor at those that speak for the class.
+    Documents that agree in a band are of one class if they are similar enough, however many share it. Of the links at the
+    threshold, one in 20,000 joins documents that agree in no band; it can be missed.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     keys = docs.where("doc_id IS NOT NULL").select("doc_id", text.alias("text"), F.xxhash64(text).alias("t1"), F.xxhash64(F.lit(1), text).alias("t2"))
@@ -225,18 +234,23 @@ def near_duplicate_documents(docs: DataFrame, folder: str, threshold: float = 0.
     apart = buckets.join(classes, "doc_id").groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
     loose = buckets.join(apart.select("band"), "band").select("doc_id").distinct()
     rare = rarest_shingles(saved(sets.join(loose, "doc_id").join(classes, "doc_id"), f"{folder}/loose"), threshold)
-    # One document speaks for its class at each shingle.
-    one = rare.groupBy("shingle", "class").agg(F.min("doc").alias("any"), F.min(F.when(F.col("early"), F.col("doc"))).alias("early"))
-    led_later, one = led_classes(saved(one, f"{folder}/rare"), sets, f"{folder}/leaders", threshold)
-    x, y = one.where("early IS NOT NULL").alias("x"), one.alias("y")
-    near = may_be_similar(F.col("x.early"), F.col("y.any"), threshold)
-    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") != F.col("y.class")) & near)
-    pairs = pairs.select(F.least("x.early.id", "y.any.id").alias("a"), F.greatest("x.early.id", "y.any.id").alias("b")).distinct()
-    links = led.union(led_later).union(saved(verified(pairs, sets, threshold), f"{folder}/links"))
-
+    rare = saved(rare, f"{folder}/rare")
+    # One document speaks for its class at each shingle, until the classes have met their leaders.
+    spoken = saved(rare.groupBy("shingle", "class").agg(F.min("doc").alias("any")), f"{folder}/spoken")
+    links = led.union(led_classes(spoken, sets, f"{folder}/leaders", threshold))
     classes = connected_components(links, f"{folder}/components").select(F.col("node").alias("first"), "component")
-    found = copies.join(classes, "first", "left")
-    found = found.groupBy("doc_id").agg(F.min(F.coalesce("component", "first")).alias("class_id"))
+
+    # What is still apart is compared document by document.
+    of = lambda end: classes.select(F.col("first").alias(end), F.col("component").alias(f"class_{end}"))
+    rare = rare.withColumn("a", F.col("doc.id")).join(of("a"), "a", "left")
+    rare = rare.select("shingle", F.coalesce("class_a", "a").alias("class"), "doc", "early")
+    last = saved(verified(pairs_between_classes(rare, threshold), sets, threshold), f"{folder}/last")
+    last = last.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    last = last.select(F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b"))
+    merged = connected_components(last, f"{folder}/merged").select(F.col("node").alias("component"), F.col("component").alias("into"))
+
+    found = copies.join(classes, "first", "left").select("doc_id", F.coalesce("component", "first").alias("component"))
+    found = found.join(merged, "component", "left").groupBy("doc_id").agg(F.min(F.coalesce("into", "component")).alias("class_id"))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce(F.coalesce("class_id", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept")
     )

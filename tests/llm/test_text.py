@@ -161,6 +161,24 @@ def test_near_duplicates_of_a_large_group(spark, scratch, monkeypatch):
     assert all(found[a] == found[b] for a, b in links)
 
 
+def test_near_duplicates_between_members_of_large_classes(spark, scratch, monkeypatch):
+    """Two groups are one class if a single document links them, and no rare shingle is its own."""
+    monkeypatch.setattr(near_documents, "BLOCK", 7)
+    rng = random.Random(3)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=5)) for _ in range(n)]
+    texts, bridges = [], []
+    for _ in range(4):
+        passage, one, other = words(200), words(11), words(44)
+        texts += [passage + one + words(1) for _ in range(16)] + [passage + other + words(1) for _ in range(5)]
+        bridges.append(passage + one[:2])
+    texts = [" ".join(text) for text in texts + bridges]
+    found = near_documents.near_duplicate_documents(documents(spark, enumerate(texts)), scratch)
+    shingles = [{tuple(text[i : i + 5]) for i in range(len(text) - 4)} for text in map(str.split, texts)]
+    similar = lambda i, j: len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j])
+    assert not similar(0, 16) and similar(0, 84) and similar(16, 84)
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i // 21 * 21 if i < 84 else (i - 84) * 21 for i in range(88)}
+
+
 def test_near_duplicates_of_no_documents(spark, scratch):
     assert near_documents.near_duplicate_documents(documents(spark, []), scratch).count() == 0
 
