@@ -30,7 +30,7 @@ WORDS = 5
 BANDS, ROWS = 25, 5  # at a similarity of 0.8, one pair in 20,000 agrees in no band
 SHINGLE_BITS = 44
 CELLS = 1 << 20  # shingle frequencies are counted in so many cells, whatever the number of documents
-BITS = ("b0", "b1", "b2", "b3")  # 64 bits each
+BITS = tuple(f"b{i}" for i in range(8))  # 64 bits each
 BLOCK = 1000  # documents of a common shingle that one task pairs with the others
 
 
@@ -124,15 +124,14 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def rarest_shingles(sets: DataFrame, threshold: float) -> DataFrame:
-    """The shingles by which each of `sets(doc_id, class, shingles, counts)` can be found: shingle, class, doc, early.
+    """The shingles by which each of `sets(doc_id, class, shingles, counts)` can be found: shingle, class, doc, before.
 
     If x and y are the shares of two documents' weights that their common shingles have, then their similarity is at
-    most 1 / (1/x + 1/y - 1). At `threshold` t both shares are t or more, and one of them is 2t / (1 + t) or more. Taken in one
-    order for all, rarest first, the shingles before the first common one weigh no more than the rest. So similar
-    documents have a shingle in common that is listed for both and `early` for one. Any order would do; rare shingles
-    make the fewest candidates. `doc` holds the doc_id, the total weight and a bitmap for `may_be_similar`.
+    most 1 / (1/x + 1/y - 1). At `threshold` t both shares are t or more. Taken in one order for all, rarest first, the shingles
+    before the first common one weigh no more than the rest; `before` is their share of the document's weight. So similar
+    documents have a shingle in common that is listed for both and where `may_start` holds. Any order would do; rare
+    shingles make the fewest candidates. `doc` holds the doc_id, the total weight and a bitmap for `may_be_similar`.
     """
-    latest, early = 1 - threshold, 1 - 2 * threshold / (1 + threshold)
     cell = F.explode(F.transform("shingles", lambda x: (x % CELLS).cast("int"))).alias("cell")
     table = sets.select(cell).groupBy("cell").count().toArrow()
     often = np.zeros(CELLS, np.int64)
@@ -146,18 +145,24 @@ def rarest_shingles(sets: DataFrame, threshold: float) -> DataFrame:
                 found, weight = found.values.to_numpy(), counts.values.to_numpy()
                 order = np.lexsort((found, shared.value[found % CELLS]))
                 before = (np.cumsum(weight[order]) - weight[order]) / weight.sum() - 1e-9
-                listed = before <= latest
-                for column, value in zip(rows, (found[order][listed], group.as_py(), before[listed] <= early)):
+                listed = before <= 1 - threshold
+                for column, value in zip(rows, (found[order][listed], group.as_py(), before[listed])):
                     column.append(np.broadcast_to(value, listed.sum()))
                 odd = np.bincount(found % (64 * len(BITS)), minlength=64 * len(BITS)) % 2
                 docs.append([doc_id.as_py(), weight.sum(), *np.packbits(odd.astype(np.uint8)).view(np.int64)])
                 size.append(listed.sum())
             docs = pa.StructArray.from_arrays([pa.array(c) for c in np.array(docs, np.int64).T], ["id", "weight", *BITS])
-            shingle, group, is_early = (pa.array(np.concatenate(column)) for column in rows)
-            yield pa.RecordBatch.from_arrays([shingle, group, docs.take(pa.array(np.repeat(np.arange(len(size)), size))), is_early], ["shingle", "class", "doc", "early"])
+            shingle, group, before = (pa.array(np.concatenate(column)) for column in rows)
+            yield pa.RecordBatch.from_arrays([shingle, group, docs.take(pa.array(np.repeat(np.arange(len(size)), size))), before], ["shingle", "class", "doc", "before"])
 
     doc = f"struct<id:long,weight:long,{','.join(f'{b}:long' for b in BITS)}>"
-    return sets.select("doc_id", "class", "shingles", "counts").mapInArrow(work, f"shingle long, class long, doc {doc}, early boolean")
+    return sets.select("doc_id", "class", "shingles", "counts").mapInArrow(work, f"shingle long, class long, doc {doc}, before double")
+
+
+def may_start(a: F.Column, b: F.Column, threshold: float) -> F.Column:
+    """False where a shingle can't be the first common one of similar documents: what comes `before` it in each, by
+    share of weight, has no partner, and the rest is too little for `threshold` by the bound in `rarest_shingles`."""
+    return 1 / (1 - a) + 1 / (1 - b) <= 1 + 1 / threshold + 1e-9
 
 
 def may_be_similar(a: F.Column, b: F.Column, threshold: float) -> F.Column:
@@ -188,17 +193,20 @@ def led_classes(spoken: DataFrame, sets: DataFrame, folder: str, threshold: floa
 
 
 def pairs_between_classes(rare: DataFrame, threshold: float) -> DataFrame:
-    """All pairs (a, b) of documents in different classes that can be similar, from `rare(shingle, class, doc, early)`.
+    """All pairs (a, b) of documents in different classes that can be similar, from `rare(shingle, class, doc, before)`.
 
     A shingle that many documents have is dealt out in blocks, each of which meets all of these documents."""
     held = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("size"))
     held = held.where("low <> high").select("shingle", F.ceil(F.col("size") / BLOCK).alias("blocks"))
-    rare = rare.join(held, "shingle")
+    early = F.col("before") <= 1 - 2 * threshold / (1 + threshold)  # true of one document at least where `may_start` holds
+    rare = rare.join(held, "shingle").withColumn("early", early)
     x = rare.where("early").withColumn("block", F.pmod(F.xxhash64("doc.id"), "blocks")).alias("x")
     y = rare.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("y")
     same = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.block") == F.col("y.block"))
-    near = (F.col("x.class") != F.col("y.class")) & may_be_similar(F.col("x.doc"), F.col("y.doc"), threshold)
-    return x.join(y, same & near).select(F.least("x.doc.id", "y.doc.id").alias("a"), F.greatest("x.doc.id", "y.doc.id").alias("b")).distinct()
+    once = ~F.col("y.early") | (F.col("x.doc.id") < F.col("y.doc.id"))
+    near = may_start(F.col("x.before"), F.col("y.before"), threshold) & may_be_similar(F.col("x.doc"), F.col("y.doc"), threshold)
+    pairs = x.join(y, same & (F.col("x.class") != F.col("y.class")) & once & near)
+    return pairs.select(F.least("x.doc.id", "y.doc.id").alias("a"), F.greatest("x.doc.id", "y.doc.id").alias("b")).distinct()
 
 
 def near_duplicate_documents(docs: DataFrame, folder: str, threshold: float = 0.8) -> DataFrame:
@@ -243,7 +251,7 @@ def near_duplicate_documents(docs: DataFrame, folder: str, threshold: float = 0.
     # What is still apart is compared document by document.
     of = lambda end: classes.select(F.col("first").alias(end), F.col("component").alias(f"class_{end}"))
     rare = rare.withColumn("a", F.col("doc.id")).join(of("a"), "a", "left")
-    rare = rare.select("shingle", F.coalesce("class_a", "a").alias("class"), "doc", "early")
+    rare = rare.select("shingle", F.coalesce("class_a", "a").alias("class"), "doc", "before")
     last = saved(verified(pairs_between_classes(rare, threshold), sets, threshold), f"{folder}/last")
     last = last.join(of("a"), "a", "left").join(of("b"), "b", "left")
     last = last.select(F.coalesce("class_a", "a").alias("a"), F.coalesce("class_b", "b").alias("b"))

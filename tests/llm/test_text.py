@@ -179,6 +179,26 @@ def test_near_duplicates_between_members_of_large_classes(spark, scratch, monkey
     assert {r.doc_id: r.class_id for r in found.collect()} == {i: i // 21 * 21 if i < 84 else (i - 84) * 21 for i in range(88)}
 
 
+def test_few_of_the_pairs_below_the_threshold_are_compared(spark, scratch):
+    """In a large group whose members are all somewhat alike, the similar pairs are found and most others ruled out."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    base, texts = [word() for _ in range(400)], []
+    for i in range(250):
+        copy = base.copy()
+        for at in rng.sample(range(400), 7 if i > 1 else 1):
+            copy[at] = word()
+        texts.append(" ".join(copy))
+    rows = documents(spark, enumerate(texts)).select("doc_id", "text")
+    sets = rows.mapInArrow(near_documents._shingle_rows, "doc_id long, shingles array<long>, counts array<int>")
+    rare = near_documents.rarest_shingles(saved(sets.selectExpr("*", "doc_id AS class"), f"{scratch}/sets"), 0.8)
+    found = {(r.a, r.b) for r in near_documents.pairs_between_classes(saved(rare, f"{scratch}/rare"), 0.8).collect()}
+    shingles = [{tuple(text[i : i + 5]) for i in range(len(text) - 4)} for text in map(str.split, texts)]
+    links = {(i, j) for j, b in enumerate(shingles) for i, a in enumerate(shingles[:j]) if len(a & b) >= 0.8 * len(a | b)}
+    assert len(links) > 400 and links <= found
+    assert len(found) < len(texts) ** 2 / 2 / 8
+
+
 def test_near_duplicates_of_no_documents(spark, scratch):
     assert near_documents.near_duplicate_documents(documents(spark, []), scratch).count() == 0
 
