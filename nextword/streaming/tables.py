@@ -34,13 +34,11 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) ->
     """Per key, the row of the latest batch that wrote it.
 
     A partial aggregate per key (max_by over the batch id), so a key updated in every
-    batch is reduced map-side before the shuffle.
+    batch is reduced map-side before the shuffle. A batch writes a key once, so each
+    column can be taken on its own, which needs no sort.
     """
     if not has_batches(spark, path):
         return spark.createDataFrame([], schema)
     rows = spark.read.parquet(path)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return rows.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])

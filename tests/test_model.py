@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from golden import EXPECTED, frames
 from nextword.operators.counting import corpus_total_both
-from nextword.operators.scoring import number_rows, sort_model
+from nextword.operators.scoring import collapse_ties, number_rows, sort_model, sort_without_ties
 from nextword.plans.model import build_model, corpus_counts
 from nextword.plans.steps import build_model_job
 
@@ -61,3 +61,13 @@ def test_build_model_job_writes_outputs(spark, scratch):
     assert text[0].endswith("\t1.1480656688817081\t")
     with pytest.raises(Exception):
         build_model_job(*frames(spark), out)
+
+
+def test_ties_are_removed_in_the_sort(spark):
+    rows = [(f"a{i % 3}", f"b{i % 4}", f"c{i:03}", [0.5, 0.25, None, 0.0, -0.0][i % 5]) for i in range(600)]
+    model = spark.createDataFrame(rows, "w1 string, w2 string, w3 string, prob double").repartition(5)
+    once = sort_without_ties(model)
+    want = [tuple(r) for r in sort_model(collapse_ties(model)).collect()]
+    assert len(want) == 48 and [tuple(r) for r in once.collect()] == want
+    plan = once._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("rangepartitioning") == 1 and "hashpartitioning" not in plan
