model_with_rank: join word and pair counts once instead of twice

Symptom: The report joined the word counts to the pair counts twice, and each time shuffled the pairs again.
Evidence: The plan had five merge joins. Tests on the counts of a context were moved into only one of the two pair lookups, so the lookups could not share a table. Conditions copied down to the scans split every n-gram many times.
Fix: Pair counts are put together once and saved. The denominators are tested together after the lookups, so both lookups read one shuffled table. All reports on the model from saved counts use this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 661 s, shuffle 1.86 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2842 -> 2026 s, shuffle 9.75 -> 8.99 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.74 GB, longest task 68 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 843 -> 626 s, shuffle 1.86 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.32 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -17,7 +17,7 @@ from nextword.sources.model import scorable_model_rows
 
 def _model(spark: SparkSession, data_dir: str, context: tuple[str, str] | None = None) -> DataFrame:
     run = workspace.new_run_folder(spark, "model_report")
-    return model_from_count_table(saved_count_table(spark, data_dir, run), context=context)
+    return model_from_count_table(saved_count_table(spark, data_dir, run), context=context, pairs_path=f"{run}/pairs")
 
 
 def top_next_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,13 @@ def assemble_components(long: DataFrame) -> DataFrame:
 
 
 def complete() -> Column:
-    """Condition: all six inputs present and the denominators c0, c1, c2 above zero."""
+    """Condition: all six inputs present and the denominators c0, c1, c2 above zero.
+
+    The denominators are tested together. Tests of c1 and c2 alone would be moved into the lookup of the first word pair,
+    which could then no longer share its word pairs, already joined and shuffled, with the lookup of the last one.
+    """
     cond = reduce(lambda a, b: a & b, [F.col(r).isNotNull() for r in ROLES])
-    return cond & (F.col("c0") > 0) & (F.col("c1") > 0) & (F.col("c2") > 0)
+    return cond & (F.least("c0", "c1", "c2") > 0)
 
 
 def drop_incomplete(wide: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from golden import EXPECTED, frames
+from golden import EXPECTED, A, B, C, D, E, frames
 from nextword.operators.counting import corpus_total_both
 from nextword.operators.scoring import collapse_ties, number_rows, sort_model, sort_without_ties
-from nextword.plans.model import build_model, corpus_counts
+from nextword.plans.model import build_model, corpus_counts, model_from_counts
 from nextword.plans.steps import build_model_job
 
 
@@ -71,3 +72,29 @@ def test_ties_are_removed_in_the_sort(spark):
     assert len(want) == 48 and [tuple(r) for r in once.collect()] == want
     plan = once._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("rangepartitioning") == 1 and "hashpartitioning" not in plan
+
+
+@pytest.fixture
+def shuffling(spark):
+    """A session that joins small tables as it does large ones."""
+    session = spark.newSession()
+    for name in ("autoBroadcastJoinThreshold", "adaptive.autoBroadcastJoinThreshold"):
+        session.conf.set(f"spark.sql.{name}", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
+
+
+def _ran(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_both_pair_lookups_share_one_table(shuffling):
+    counts = [(1, f"{w}\t{n}") for w, n in ((A, 10), (B, 20), (C, 5), (D, 0), (E, 7), ("@6xrY~", 3))]
+    counts += [(2, f"{w}\t{n}") for w, n in ((f"{A} {B}", 4), (f"{B} {C}", 0), (f"{B} {E}", 2), (f"{C} {D}", 2), (f"{D} {E}", 1))]
+    counts += [(3, f"{w}\t1") for w in (f"{A} {B} {C}", f"{A} {B} {E}", f"{B} {C} {D}", f"{C} {D} {E}", f"{E} {A} {B}")]
+    model = model_from_counts(shuffling.createDataFrame(counts, "order_n int, line string"))
+    plan = _ran(model)
+    assert plan.count("SortMergeJoin") == 3 and len(re.findall("ReusedExchange.*c2", plan)) == 1
+    # A count of 0 rules out a context, but not a next word.
+    assert sorted((r.w1, r.w2, r.w3) for r in model.collect()) == [(A, B, C), (A, B, E)]
