c0_mode_rank_changes: shuffle word pairs as one text and save the joined counts

Symptom: The report shuffled 35 MB for 0.01 GB of corpora, mostly trigrams sent around as three separate words.
Evidence: The plan had 13 exchanges. Words were counted twice, and conditions of the word and pair tables were copied down to the scans, where they split every n-gram again and again.
Fix: Word counts and joined pair counts are saved once. For this report a pair travels as one text instead of two words, and rows are grouped by that text, which needs no further shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 781 -> 620 s, shuffle 2.82 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.48 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 268 -> 285 MB; at 6 GB of input CPU 3292 -> 2265 s, shuffle 15.91 -> 13.72 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.83 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 853 -> 674 s, shuffle 2.82 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.49 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 268 -> 285 MB.

@@ -59,7 +59,7 @@ def next_word_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def c0_mode_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contexts whose best next word changes with the token total instead of the record total."""
-    return analysis.c0_mode_rank_changes(*grams(spark, data_dir))
+    return analysis.c0_mode_rank_changes(*grams(spark, data_dir), workspace.new_run_folder(spark, "rank_changes"))
 
 
 def approx_distinct_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,7 @@ def attach_lookups(
     bigram_counts: DataFrame,
     how: str = "inner",
     pairs: DataFrame | None = None,
+    by_context: bool = False,
 ) -> DataFrame:
     """ngram, w1, w2, w3 and the five count lookups n3, c1, n1, c2, n2 (no corpus total).
 
@@ -76,10 +77,19 @@ def attach_lookups(
     context, as the tie rule needs it. With `how="left"` a word's count has to
     survive a missing pair, so words are looked up on their own. `pairs` is the result of
     `word_pair_counts` where a job has saved it; it is read twice.
+
+    `by_context` gives context ('w1 w2'), w3 and the lookups instead, complete trigrams only. A pair then travels as one
+    text, which shuffles less, and the rows end up dealt out by `context`, ready to be grouped by it.
     """
     tri = split_trigram(trigram_counts.select("ngram", F.col("cnt").alias("n3")))
     if how == "inner":
         pairs = pairs if pairs is not None else word_pair_counts(unigram_counts, bigram_counts)
+        if by_context:
+            pairs = pairs.select(F.concat_ws(" ", "first", "last"), "of_pair", "of_word")
+            tri = tri.select("w1", "suffix", "n3").join(pairs.toDF("suffix", "n2", "n1"), "suffix")
+            context = F.concat_ws(" ", "w1", F.substring_index("suffix", " ", 1)).alias("context")
+            tri = tri.select(context, F.substring_index("suffix", " ", -1).alias("w3"), "n3", "n2", "n1")
+            return tri.join(pairs.toDF("context", "c2", "c1"), "context")
         tri = tri.select("w1", "w2", "w3", "n3").join(pairs.toDF("w2", "w3", "n2", "n1"), ["w2", "w3"])
         tri = tri.join(pairs.toDF("w1", "w2", "c2", "c1"), ["w1", "w2"])
         return tri.withColumn("ngram", F.concat_ws(" ", "w1", "w2", "w3"))

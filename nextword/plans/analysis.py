@@ -16,9 +16,10 @@ from nextword.functions.scoring import probability
 from nextword.functions.text import rtrim_spaces
 from nextword.operators.counting import checked_sum, corpus_total_both
 from nextword.operators.filtering import filter_valid_ngrams
-from nextword.operators.joins import attach_lookups, split_trigram
+from nextword.operators.joins import attach_lookups, split_trigram, word_pair_counts
 from nextword.operators.scoring import best_next_words, number_rows, rank_in_context, sort_model
 from nextword.plans.model import build_model, corpus_counts
+from nextword.plans.steps import save
 from nextword.schemas import HEBREW_LETTERS
 
 
@@ -118,31 +119,35 @@ def _best(prob: Column) -> Column:
 
 
 def c0_mode_rank_changes(
-    gram1: DataFrame, gram2: DataFrame, gram3: DataFrame, letter: str = HEBREW_LETTERS, min_len: int = 2
+    gram1: DataFrame, gram2: DataFrame, gram3: DataFrame, out_dir: str, letter: str = HEBREW_LETTERS, min_len: int = 2
 ) -> DataFrame:
     """Contexts whose best next word differs between the record total and the token total.
 
     Both models share every count and join; the trigrams are scored once under each
     total in the same pass, and one partial aggregate per context picks both best words.
+    Word and pair counts are put together once and saved under `out_dir`.
     """
-    uni = corpus_counts(gram1, 1, letter, min_len)
+    uni = save(corpus_counts(gram1, 1, letter, min_len), f"{out_dir}/words")
     bi = corpus_counts(gram2, 2, letter, min_len)
     tri = corpus_counts(gram3, 3, letter, min_len)
     totals = corpus_total_both(uni)
-    wide = attach_lookups(tri, uni, bi, how="inner").crossJoin(F.broadcast(totals))
+    pairs = save(word_pair_counts(uni, bi), f"{out_dir}/pairs")
+    wide = attach_lookups(tri, uni, bi, how="inner", pairs=pairs, by_context=True).crossJoin(F.broadcast(totals))
 
     def scored(c0: str) -> Column:
         return F.when(complete_with(c0), probability(c0=c0))
 
-    best = wide.groupBy("w1", "w2").agg(
+    best = wide.groupBy("context").agg(
         _best(scored("c0_records")).alias("best_records"),
         _best(scored("c0_tokens")).alias("best_tokens"),
     )
-    return best.where(
+    changed = best.where(
         F.col("best_records").isNotNull()
         & F.col("best_tokens").isNotNull()
         & (F.col("best_records") != F.col("best_tokens"))
     )
+    word = lambda i: F.split_part("context", F.lit(" "), F.lit(i))
+    return changed.select(word(1).alias("w1"), word(2).alias("w2"), "best_records", "best_tokens")
 
 
 def complete_with(c0: str) -> Column:

@@ -4,9 +4,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from golden import EXPECTED, A, B, C, D, E, frames
+from golden import EXPECTED, A, B, C, D, E, SCHEMA, frames
 from nextword.operators.counting import corpus_total_both
 from nextword.operators.scoring import collapse_ties, number_rows, sort_model, sort_without_ties
+from nextword.plans.analysis import c0_mode_rank_changes
 from nextword.plans.model import build_model, corpus_counts, model_from_counts
 from nextword.plans.steps import build_model_job
 
@@ -98,3 +99,15 @@ def test_both_pair_lookups_share_one_table(shuffling):
     assert plan.count("SortMergeJoin") == 3 and len(re.findall("ReusedExchange.*c2", plan)) == 1
     # A count of 0 rules out a context, but not a next word.
     assert sorted((r.w1, r.w2, r.w3) for r in model.collect()) == [(A, B, C), (A, B, E)]
+
+
+def test_best_words_that_change_with_the_total(shuffling, scratch):
+    odd = [(90, A, 1990, None, 1, 1), (91, f"{A} {B}", 1990, -4, 1, 1), (92, f"{A} {B} {C}", None, None, 1, 1), (93, "", 1990, 1, 1, 1)]
+    records = [f.union(shuffling.createDataFrame(odd, SCHEMA)) for f in frames(shuffling)]
+    changes = c0_mode_rank_changes(*records, f"{scratch}/changes")
+    plan = _ran(changes)
+    assert [tuple(r) for r in changes.collect()] == [(A, B, E, C)]
+    # One shuffle for each lookup; the rows of a context then are together.
+    assert len(re.findall(r"Exchange hashpartitioning\((?:suffix|context)#\d+, 4\)", plan)) == 4 and "ReusedExchange" in plan
+    empty = [f.where("false") for f in records]
+    assert c0_mode_rank_changes(*empty, f"{scratch}/none").collect() == []
