@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from golden import EXPECTED, A, B, C, D, E, SCHEMA, frames
 from nextword.operators.counting import corpus_total_both
 from nextword.operators.scoring import collapse_ties, number_rows, sort_model, sort_without_ties
+from nextword.plans import steps
 from nextword.plans.analysis import c0_mode_rank_changes
 from nextword.plans.model import build_model, corpus_counts, model_from_counts
 from nextword.plans.steps import build_model_job
@@ -101,6 +102,20 @@ def test_both_pair_lookups_share_one_table(shuffling):
     assert sorted((r.w1, r.w2, r.w3) for r in model.collect()) == [(A, B, C), (A, B, E)]
 
 
+def test_saved_tables_are_not_worked_out_again(spark, scratch, monkeypatch):
+    seen = {}
+
+    def watch(name, argument):
+        function = getattr(steps, name)
+        monkeypatch.setattr(steps, name, lambda *a, **b: (seen.update({name: a[argument]}), function(*a, **b))[1])
+
+    watch("write_model_tsv", 0)
+    watch("score_counts", 3)
+    build_model_job(*frames(spark), f"{scratch}/job")
+    assert "Join" not in seen["write_model_tsv"]._jdf.queryExecution().optimizedPlan().toString()
+    assert all("/1gram/total/" in f for f in seen["score_counts"].inputFiles()) and seen["score_counts"].inputFiles()
+
+
 def test_best_words_that_change_with_the_total(shuffling, scratch):
     odd = [(90, A, 1990, None, 1, 1), (91, f"{A} {B}", 1990, -4, 1, 1), (92, f"{A} {B} {C}", None, None, 1, 1), (93, "", 1990, 1, 1, 1)]
     records = [f.union(shuffling.createDataFrame(odd, SCHEMA)) for f in frames(shuffling)]
